@@ -85,32 +85,27 @@ def event_rejects(messages: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
 
-def billable_events(messages: DataFrame) -> DataFrame:
-    """Messages whose event is exactly the string ``AppointmentCreated``.
-
-    No other key is required; unparseable text is not billable.
-    """
-    p = with_parsed(messages)
-    j = F.col(_J)
-    ok = (
-        F.col("value").isNotNull()
-        & (F.length("value") > 0)
-        & fj.is_object(j)
-        & (fj.as_string(j["event"]) == F.lit(config.BILLABLE_EVENT))
+def _billable(value: Column, parsed: Column) -> Column:
+    return (
+        value.isNotNull()
+        & (F.length(value) > 0)
+        & fj.is_object(parsed)
+        & (fj.as_string(parsed["event"]) == F.lit(config.BILLABLE_EVENT))
     )
-    return p.where(ok).select("seq", "clock", "value")
 
 
-def billing_fields(billable: DataFrame) -> DataFrame:
+def billing_fields(messages: DataFrame) -> DataFrame:
     """Billable messages with the text of each field as billing stores it.
 
+    A message is billable when its text is a JSON object whose event is
+    exactly the string ``AppointmentCreated``; no other key is required.
     Adds appointment_id, patient_id and doctor_text (JavaScript-style text,
     NULL when missing or JSON null), plus id_text and patient_text as a
-    template literal renders them.
+    template literal renders them.  The text is parsed once.
     """
-    p = with_parsed(billable)
+    p = with_parsed(messages)
     j = F.col(_J)
-    return p.select(
+    return p.where(_billable(F.col("value"), j)).select(
         "seq",
         "clock",
         "value",
@@ -122,10 +117,18 @@ def billing_fields(billable: DataFrame) -> DataFrame:
     )
 
 
+def billable_events(messages: DataFrame) -> DataFrame:
+    """Messages whose event is exactly the string ``AppointmentCreated``.
+
+    No other key is required; unparseable text is not billable.
+    """
+    return billing_fields(messages).select("seq", "clock", "value")
+
+
 def priced_events(messages: DataFrame) -> DataFrame:
     """Billable messages with their consultation fee (NULL when it cannot be stored)."""
-    f = billing_fields(billable_events(messages))
-    return f.withColumn("amount", fn.consultation_fee(F.col("doctor_text")))
+    f = billing_fields(messages)
+    return fj.with_parsed_column(f, "amount", fn.consultation_fee(F.col("doctor_text")))
 
 
 def derive_invoices(messages: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def invoice_refusals(messages: DataFrame) -> DataFrame:
 
 def consultation_fees(messages: DataFrame) -> DataFrame:
     """Fee applied per distinct doctor id text in billable messages, with counts."""
-    f = billing_fields(billable_events(messages))
+    f = billing_fields(messages)
     g = f.groupBy(F.col("doctor_text").alias("doctor_id")).agg(F.count(F.lit(1)).alias("events"))
     n = fn.leading_int(F.col("doctor_id"))
     return g.select(

@@ -277,6 +277,11 @@ def metrics_messages(metrics: DataFrame) -> DataFrame:
 
     The emit time equals the window end so that replays give the same text.
     """
+    return metrics.select("seq", message_text().alias("value"))
+
+
+def message_text() -> Column:
+    """JSON text of the metrics message of a metrics row."""
     body = F.struct(
         F.lit(config.METRIC_TYPE).alias("metricType"),
         F.col("total_events").alias("totalEventsCreated"),
@@ -285,4 +290,4 @@ def metrics_messages(metrics: DataFrame) -> DataFrame:
         F.col("window_end").alias("windowEndTime"),
         F.col("window_end").alias("timestamp"),
     )
-    return metrics.select("seq", F.to_json(body).alias("value"))
+    return F.to_json(body)

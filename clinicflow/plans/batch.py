@@ -24,8 +24,13 @@ from clinicflow.operators import users as us
 from clinicflow.sources.tables import read_optional, read_table
 
 
+# Tables whose rows carry text that the jobs parse; their scans are spread
+# over all cores when the files are too few to give every core a split.
+_PARSED = {"appointment_events", "portal_messages", "patients", "patient_writes", "log_lines"}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, name, spread_out=name in _PARSED)
 
 
 # Booking events and metrics

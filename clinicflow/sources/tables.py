@@ -152,13 +152,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def topic_glob(folder: str, name: str) -> str:
+    """Glob of the files of table ``name``, for a file stream source.
+
+    Matches both a single ``<name>.parquet`` file and a folder of that name.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    Parsing text is CPU-bound; a table stored as a single small file is read
+    by one task.  A round-robin repartition then lets every core parse.  Large
+    tables are split by the scan itself and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder``, columns in declared order.
 
     Missing columns of a known table are added as NULL, so older layouts read
-    with the current schema.
+    with the current schema.  ``spread_out`` applies ``spread`` to the scan.
     """
     df = spark.read.parquet(table_path(folder, name))
+    if spread_out:
+        df = spread(df)
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
