@@ -127,8 +127,12 @@ def billable_events(messages: DataFrame) -> DataFrame:
 
 def priced_events(messages: DataFrame) -> DataFrame:
     """Billable messages with their consultation fee (NULL when it cannot be stored)."""
-    f = billing_fields(messages)
-    return fj.with_parsed_column(f, "amount", fn.consultation_fee(F.col("doctor_text")))
+    return price(billing_fields(messages))
+
+
+def price(fields: DataFrame) -> DataFrame:
+    """Billing fields with the consultation fee added as ``amount``."""
+    return fj.with_parsed_column(fields, "amount", fn.consultation_fee(F.col("doctor_text")))
 
 
 def derive_invoices(messages: DataFrame) -> DataFrame:
@@ -137,7 +141,11 @@ def derive_invoices(messages: DataFrame) -> DataFrame:
     Rows the invoice table would refuse (no appointment id, or an amount that
     does not fit DECIMAL(10,2)) are dropped; redeliveries give a row each.
     """
-    p = priced_events(messages)
+    return invoices_from_priced(priced_events(messages))
+
+
+def invoices_from_priced(p: DataFrame) -> DataFrame:
+    """Invoice rows of priced billable messages, refused rows dropped."""
     return p.where(F.col("appointment_id").isNotNull() & F.col("amount").isNotNull()).select(
         "seq",
         "appointment_id",
@@ -150,7 +158,11 @@ def derive_invoices(messages: DataFrame) -> DataFrame:
 
 def invoice_refusals(messages: DataFrame) -> DataFrame:
     """Billable messages that give no invoice, with the reason."""
-    p = priced_events(messages)
+    return refusals_from_priced(priced_events(messages))
+
+
+def refusals_from_priced(p: DataFrame) -> DataFrame:
+    """Priced billable messages that give no invoice, with the reason."""
     reason = (
         F.when(F.col("appointment_id").isNull(), F.lit("missing_appointment_id"))
         .when(F.col("amount").isNull(), F.lit("amount_out_of_range"))

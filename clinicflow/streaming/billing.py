@@ -44,11 +44,20 @@ def start_id(spark: SparkSession, out_root: str, invoices: DataFrame) -> int:
     return base
 
 
-def invoice_batch(batch: DataFrame, first_id: int, base_url: str) -> dict[str, DataFrame]:
-    """The outputs of one micro-batch: new invoices, documents and rejects."""
-    docs = do.render_invoice_documents(batch, base_url)
-    derived = ev.derive_invoices(batch)
-    blocks = plan_blocks(derived, "seq")
+def invoice_batch(
+    batch: DataFrame, first_id: int, base_url: str, held: list[DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The outputs of one micro-batch: new invoices, documents and rejects.
+
+    The batch is parsed once; its priced billable rows are kept in memory for
+    the three outputs and appended to ``held`` so the caller can release them.
+    """
+    priced = ev.price(ev.billing_fields(batch)).persist()
+    if held is not None:
+        held.append(priced)
+    docs = do.documents_from_fields(priced, base_url)
+    derived = ev.invoices_from_priced(priced)
+    blocks = plan_blocks(batch, "seq")
     numbered = running_count(derived, "seq", blocks, out="rank_in_batch")
     urls = docs.select("seq", F.col("url").alias("pdf_url"))
     invoices = numbered.join(urls, "seq", "left").select(
@@ -62,7 +71,7 @@ def invoice_batch(batch: DataFrame, first_id: int, base_url: str) -> dict[str, D
         "seq",
     )
     rejects = ev.event_rejects(batch).where(F.col("reason") == F.lit("malformed")).unionByName(
-        ev.invoice_refusals(batch)
+        ev.refusals_from_priced(priced)
     )
     return {"invoices": invoices, "documents": docs.select(*DOCUMENTS.fieldNames()), "rejects": rejects}
 
@@ -82,13 +91,16 @@ def start_invoice_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        held: list[DataFrame] = [batch]
         try:
             offset = cm.rows_before(spark, out_root, batch_id)
             cm.write_batch(
-                spark, out_root, batch_id, lambda: invoice_batch(batch, base + offset, base_url), counted="invoices"
+                spark, out_root, batch_id, lambda: invoice_batch(batch, base + offset, base_url, held),
+                counted="invoices",
             )
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     src = read_topic(spark, source, max_files_per_trigger)
     w = src.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint_root}/billing")
