@@ -147,36 +147,68 @@ def next_values(values: DataFrame, keys: Sequence[str], bound_hours: int) -> Dat
     return joined.select(*keys, F.col("src").alias("v"), F.coalesce("succ", "next_min").alias("j"))
 
 
+def _levels(max_anchors: int, base: int) -> int:
+    """Jump levels so that ``base ** (levels + 1)`` covers ``max_anchors`` positions."""
+    levels = 0
+    while base ** (levels + 1) < max(1, max_anchors):
+        levels += 1
+    return levels
+
+
 def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, checkpoint: bool = True) -> DataFrame:
     """The window anchors of each key, from ``events`` (keys, now).
 
-    Returns keys and ``a``, one row per anchor.
+    Returns keys and ``a``, one row per anchor.  The jump tables hold one row
+    per distinct value; each level doubles the jump with one self-join.  When
+    the counted size of the tables is within the broadcast limit the looked-up
+    side is broadcast, otherwise the joins shuffle on the value.
     """
     keys = list(keys)
     if checkpoint:
         config.ensure_checkpoint_dir(events.sparkSession)
     values = events.select(*keys, F.col("now").alias("v")).distinct()
     first = next_values(values, keys, max_anchors)
-    jumps = [first.checkpoint() if checkpoint else first]
-    levels = max(0, math.ceil(math.log2(max(1, max_anchors))))
-    for _ in range(levels):
+    first = first.checkpoint() if checkpoint else first
+    small = first.count() <= config.BROADCAST_ROW_LIMIT
+    base = 2
+
+    def follow(df: DataFrame, table: DataFrame, src: str, dst: str) -> DataFrame:
+        """Add column ``dst`` = the jump of column ``src`` through ``table``.
+
+        The looked-up side has the same plan at every call, so one broadcast
+        serves all the joins against the same table.
+        """
+        t = table.select(*[F.col(k).alias(f"__rk_{k}") for k in keys], F.col("v").alias("__from"),
+                         F.col("j").alias("__to"))
+        t = F.broadcast(t) if small else t
+        cond = F.col(src) == F.col("__from")
+        for k in keys:
+            cond = cond & (F.col(k) == F.col(f"__rk_{k}"))
+        joined = df.join(t, cond, "left")
+        return joined.drop("__from", *[f"__rk_{k}" for k in keys]).withColumnRenamed("__to", dst)
+
+    jumps = [first]
+    for _ in range(_levels(max_anchors, base)):
         prev = jumps[-1]
-        step = _join_keys(prev, prev.select(*keys, F.col("v").alias("mid"), F.col("j").alias("j2")),
-                          keys, [("j", "mid")], "left")
-        nxt = step.select(*keys, "v", F.col("j2").alias("j"))
+        cur = prev.select(*keys, "v", F.col("j").alias("j1"))
+        for i in range(1, base):
+            cur = follow(cur, prev, f"j{i}", f"j{i + 1}")
+        nxt = cur.select(*keys, "v", F.col(f"j{base}").alias("j"))
         jumps.append(nxt.checkpoint() if checkpoint else nxt)
 
     # Grow the chain from the first value: at level k every known anchor also
-    # yields the anchor 2^k steps later, so after all levels the chain holds
-    # the anchors at every position below 2^(levels + 1).
-    chain = events.groupBy(*keys).agg(F.min("now").alias("v"))
+    # yields the anchors 1 .. base-1 jumps of that level later, so after all
+    # levels the chain holds the anchor at every position below base^(levels+1).
+    chain = events.groupBy(*keys).agg(F.min("now").alias("p0"))
     for table in reversed(jumps):
-        stepped = _join_keys(chain, table.select(*keys, F.col("v").alias("from_v"), "j"),
-                             keys, [("v", "from_v")], "left")
-        chain = stepped.select(*keys, F.explode(F.array("v", "j")).alias("v")).where(F.col("v").isNotNull())
+        cur = chain
+        for i in range(1, base):
+            cur = follow(cur, table, f"p{i - 1}", f"p{i}")
+        positions = F.array(*[F.col(f"p{i}") for i in range(base)])
+        chain = cur.select(*keys, F.explode(positions).alias("p0")).where(F.col("p0").isNotNull())
     if checkpoint:
         chain = chain.checkpoint()
-    return chain.select(*keys, F.col("v").alias("a"))
+    return chain.select(*keys, F.col("p0").alias("a"))
 
 
 def assign_windows(events: DataFrame, anchors: DataFrame, keys: Sequence[str], max_anchors: int) -> DataFrame:
@@ -217,7 +249,14 @@ def metrics_rows(
     anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint)
     windowed = assign_windows(events, anchors, keys, stats.max_anchors)
     totals = prefix_scan(windowed, "seq", stats.blocks, keys, counts={"total_events": F.lit(True)})
-    counted = prefix_scan(totals, "seq", stats.blocks, [*keys, "window_start"], counts={"window_count": F.lit(True)})
+    # A window's events are consecutive in seq order, so its count so far is
+    # the running total minus the total before the window's first event.
+    firsts = totals.groupBy(*keys, "window_start").agg(F.min("total_events").alias("first_total"))
+    if not keys:
+        firsts = _small(firsts, stats.max_anchors)
+    counted = totals.join(firsts, [*keys, "window_start"]).withColumn(
+        "window_count", F.col("total_events") - F.col("first_total") + F.lit(1)
+    )
     return counted.select(
         *keys,
         "seq",
