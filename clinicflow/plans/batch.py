@@ -314,3 +314,27 @@ def stderr_by_app_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return lg.log_repeats(_t(spark, folder, "log_lines"))
+
+
+# Refusal reports: what each keyed-write job turns away, and why
+
+def booking_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.booking_refusals(_t(spark, folder, "booking_requests"))
+
+
+def registration_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    return us.registration_refusals(_t(spark, folder, "users"), _t(spark, folder, "auth_requests"))
+
+
+def patient_write_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    return pa.patient_write_refusals(_t(spark, folder, "patient_writes"))
+
+
+def invoice_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.invoice_refusals(_t(spark, folder, "appointment_events"))
+
+
+def log_rejects_by_app_day(spark: SparkSession, folder: str) -> DataFrame:
+    return lg.rejects_by_app_day(
+        lg.logs_too_old(lg.logs_relabel(lg.logs_parse(_t(spark, folder, "log_lines")), _t(spark, folder, "pods")))
+    )
