@@ -80,3 +80,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder.
+
+    The returned DataFrame reads the written files, so its plan no longer
+    holds the steps that produced it and a lost executor recomputes nothing
+    upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -126,7 +126,7 @@ def position(df: DataFrame, order: list[Column]) -> DataFrame:
     within the partition completes the position.
     """
     config.ensure_checkpoint_dir(df.sparkSession)
-    sorted_df = df.sort(*order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    sorted_df = config.cut_lineage(df.sort(*order).withColumn("__part", F.spark_partition_id()))
     sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

@@ -168,7 +168,7 @@ def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, check
         config.ensure_checkpoint_dir(events.sparkSession)
     values = events.select(*keys, F.col("now").alias("v")).distinct()
     first = next_values(values, keys, max_anchors)
-    first = first.checkpoint() if checkpoint else first
+    first = config.cut_lineage(first) if checkpoint else first
     small = first.count() <= config.BROADCAST_ROW_LIMIT
     base = 2
 
@@ -194,7 +194,7 @@ def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, check
         for i in range(1, base):
             cur = follow(cur, prev, f"j{i}", f"j{i + 1}")
         nxt = cur.select(*keys, "v", F.col(f"j{base}").alias("j"))
-        jumps.append(nxt.checkpoint() if checkpoint else nxt)
+        jumps.append(config.cut_lineage(nxt) if checkpoint else nxt)
 
     # Grow the chain from the first value: at level k every known anchor also
     # yields the anchors 1 .. base-1 jumps of that level later, so after all
@@ -207,7 +207,7 @@ def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, check
         positions = F.array(*[F.col(f"p{i}") for i in range(base)])
         chain = cur.select(*keys, F.explode(positions).alias("p0")).where(F.col("p0").isNotNull())
     if checkpoint:
-        chain = chain.checkpoint()
+        chain = config.cut_lineage(chain)
     return chain.select(*keys, F.col("p0").alias("a"))
 
 
