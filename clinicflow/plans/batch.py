@@ -24,31 +24,32 @@ from clinicflow.operators import users as us
 from clinicflow.sources.tables import read_optional, read_table
 
 
-# Tables whose rows carry text that the jobs parse; their scans are spread
-# over all cores when the files are too few to give every core a split.
-_PARSED = {"appointment_events", "portal_messages", "patients", "patient_writes", "log_lines"}
+def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name)
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name, spread_out=name in _PARSED)
+def _text(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose text the job parses: the scan is spread over all cores
+    when its files are too few to give every core a split."""
+    return read_table(spark, folder, name, spread_out=True)
 
 
 # Booking events and metrics
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.parse_events(_t(spark, folder, "appointment_events"))
+    return ev.parse_events(_text(spark, folder, "appointment_events"))
 
 
 def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.event_rejects(_t(spark, folder, "appointment_events"))
+    return ev.event_rejects(_text(spark, folder, "appointment_events"))
 
 
 def booking_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return me.booking_metrics(_t(spark, folder, "appointment_events"))
+    return me.booking_metrics(_text(spark, folder, "appointment_events"))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return me.running_total(_t(spark, folder, "appointment_events"))
+    return me.running_total(_text(spark, folder, "appointment_events"))
 
 
 def anchored_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def metrics_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doctor_booking_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return me.doctor_booking_metrics(_t(spark, folder, "appointment_events"))
+    return me.doctor_booking_metrics(_text(spark, folder, "appointment_events"))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,33 +73,33 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bookings_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.bookings_per_minute(_t(spark, folder, "appointment_events"))
+    return ev.bookings_per_minute(_text(spark, folder, "appointment_events"))
 
 
 def top_doctors(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.top_doctors(_t(spark, folder, "appointment_events"))
+    return ev.top_doctors(_text(spark, folder, "appointment_events"))
 
 
 def daily_patients_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.daily_patients_approx(_t(spark, folder, "appointment_events"))
+    return ev.daily_patients_approx(_text(spark, folder, "appointment_events"))
 
 
 # Invoicing
 
 def billable_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.billable_events(_t(spark, folder, "appointment_events"))
+    return ev.billable_events(_text(spark, folder, "appointment_events"))
 
 
 def derive_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.derive_invoices(_t(spark, folder, "appointment_events"))
+    return ev.derive_invoices(_text(spark, folder, "appointment_events"))
 
 
 def consultation_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.consultation_fees(_t(spark, folder, "appointment_events"))
+    return ev.consultation_fees(_text(spark, folder, "appointment_events"))
 
 
 def render_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return do.render_invoice_documents(_t(spark, folder, "appointment_events"))
+    return do.render_invoice_documents(_text(spark, folder, "appointment_events"))
 
 
 def store_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,7 @@ def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    expected = ev.derive_invoices(_t(spark, folder, "appointment_events"))
+    expected = ev.derive_invoices(_text(spark, folder, "appointment_events"))
     return bi.invoice_reconciliation(expected, _t(spark, folder, "invoices"))
 
 
@@ -196,7 +197,7 @@ def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_metric_type(spark: SparkSession, folder: str) -> DataFrame:
-    return da.parse_metrics_messages(_t(spark, folder, "portal_messages"))
+    return da.parse_metrics_messages(_text(spark, folder, "portal_messages"))
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +206,7 @@ def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_live_merge(spark: SparkSession, folder: str) -> DataFrame:
     return da.dashboard_live_merge(
-        _t(spark, folder, "portal_messages"), ap.appointment_count(_t(spark, folder, "appointments"))
+        _text(spark, folder, "portal_messages"), ap.appointment_count(_t(spark, folder, "appointments"))
     )
 
 
@@ -251,11 +252,11 @@ def doctor_day_load(spark: SparkSession, folder: str) -> DataFrame:
 # Patients and users
 
 def patient_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.patient_upserts(_t(spark, folder, "patients"), _t(spark, folder, "patient_writes"))
+    return pa.patient_upserts(_t(spark, folder, "patients"), _text(spark, folder, "patient_writes"))
 
 
 def scan_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.scan_patients(_t(spark, folder, "patients"))
+    return pa.scan_patients(_text(spark, folder, "patients"))
 
 
 def lookup_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,11 +264,11 @@ def lookup_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.patient_roster(_t(spark, folder, "patients"))
+    return pa.patient_roster(_text(spark, folder, "patients"))
 
 
 def patient_intake(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.patient_intake(_t(spark, folder, "patient_writes"))
+    return pa.patient_intake(_text(spark, folder, "patient_writes"))
 
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +286,7 @@ def email_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # Logs
 
 def logs_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.logs_parse(_t(spark, folder, "log_lines"))
+    return lg.logs_parse(_text(spark, folder, "log_lines"))
 
 
 def logs_relabel(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +298,7 @@ def logs_reject_old(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shaped_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.shape_logs(_t(spark, folder, "log_lines"), _t(spark, folder, "pods"))
+    return lg.shape_logs(_text(spark, folder, "log_lines"), _t(spark, folder, "pods"))
 
 
 def logs_select(spark: SparkSession, folder: str, selector: dict[str, str] | None = None) -> DataFrame:
@@ -327,14 +328,14 @@ def registration_refusals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_write_refusals(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.patient_write_refusals(_t(spark, folder, "patient_writes"))
+    return pa.patient_write_refusals(_text(spark, folder, "patient_writes"))
 
 
 def invoice_refusals(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.invoice_refusals(_t(spark, folder, "appointment_events"))
+    return ev.invoice_refusals(_text(spark, folder, "appointment_events"))
 
 
 def log_rejects_by_app_day(spark: SparkSession, folder: str) -> DataFrame:
     return lg.rejects_by_app_day(
-        lg.logs_too_old(lg.logs_relabel(lg.logs_parse(_t(spark, folder, "log_lines")), _t(spark, folder, "pods")))
+        lg.logs_too_old(lg.logs_relabel(lg.logs_parse(_text(spark, folder, "log_lines")), _t(spark, folder, "pods")))
     )
