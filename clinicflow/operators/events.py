@@ -219,11 +219,10 @@ def top_doctors(messages: DataFrame, k: int = 10) -> DataFrame:
     comes from a distributed top-k (each partition keeps ``k`` rows); ranks are
     then computed over the at most ``k`` distinct booking counts that pass it.
     """
-    counts = doctor_bookings(messages).cache()
+    counts = doctor_bookings(messages)
     cut_row = counts.orderBy(F.desc("bookings")).limit(k).agg(F.min("bookings").alias("cut")).first()
     cut = cut_row["cut"] if cut_row else None
     if cut is None:
-        counts.unpersist()
         return counts.select("doctor_id", "bookings", F.lit(None).cast("bigint").alias("rank")).limit(0)
     kept = counts.where(F.col("bookings") >= F.lit(cut))
     levels = kept.groupBy("bookings").agg(F.count(F.lit(1)).alias("__n"))

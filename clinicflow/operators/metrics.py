@@ -52,6 +52,7 @@ class EventStats:
     blocks: Blocks
     min_ms: int | None
     max_ms: int | None
+    rows: int = 0
 
     @property
     def max_anchors(self) -> int:
@@ -76,7 +77,7 @@ def event_stats(
         F.max(ms).alias("max_ms"),
     ).first()
     blocks = blocks_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
-    return EventStats(blocks, row["min_ms"], row["max_ms"])
+    return EventStats(blocks, row["min_ms"], row["max_ms"], int(row["n"] or 0))
 
 
 def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
@@ -155,13 +156,16 @@ def _levels(max_anchors: int, base: int) -> int:
     return levels
 
 
-def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, checkpoint: bool = True) -> DataFrame:
+def anchor_chain(
+    events: DataFrame, keys: Sequence[str], max_anchors: int, checkpoint: bool = True, row_bound: int | None = None
+) -> DataFrame:
     """The window anchors of each key, from ``events`` (keys, now).
 
     Returns keys and ``a``, one row per anchor.  The jump tables hold one row
     per distinct value; each level doubles the jump with one self-join.  When
-    the counted size of the tables is within the broadcast limit the looked-up
-    side is broadcast, otherwise the joins shuffle on the value.
+    ``row_bound`` (an upper bound on the number of events, hence of distinct
+    values) is within the broadcast limit the looked-up side is broadcast,
+    otherwise the joins shuffle on the value.
     """
     keys = list(keys)
     if checkpoint:
@@ -169,7 +173,9 @@ def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, check
     values = events.select(*keys, F.col("now").alias("v")).distinct()
     first = next_values(values, keys, max_anchors)
     first = config.cut_lineage(first) if checkpoint else first
-    small = first.count() <= config.BROADCAST_ROW_LIMIT
+    if row_bound is None:
+        row_bound = first.count()
+    small = row_bound <= config.BROADCAST_ROW_LIMIT
     base = 2
 
     def follow(df: DataFrame, table: DataFrame, src: str, dst: str) -> DataFrame:
@@ -187,14 +193,21 @@ def anchor_chain(events: DataFrame, keys: Sequence[str], max_anchors: int, check
         joined = df.join(t, cond, "left")
         return joined.drop("__from", *[f"__rk_{k}" for k in keys]).withColumnRenamed("__to", dst)
 
+    # Each level refers to the previous one twice, so a level that is not
+    # checkpointed doubles the plan; with broadcast joins three levels share
+    # one checkpoint (a plan of at most eight scans), shuffled levels one each.
+    every = 3 if small else 1
     jumps = [first]
-    for _ in range(_levels(max_anchors, base)):
+    n_levels = _levels(max_anchors, base)
+    for level in range(1, n_levels + 1):
         prev = jumps[-1]
         cur = prev.select(*keys, "v", F.col("j").alias("j1"))
         for i in range(1, base):
             cur = follow(cur, prev, f"j{i}", f"j{i + 1}")
         nxt = cur.select(*keys, "v", F.col(f"j{base}").alias("j"))
-        jumps.append(config.cut_lineage(nxt) if checkpoint else nxt)
+        if checkpoint and (level % every == 0 or level == n_levels):
+            nxt = config.cut_lineage(nxt)
+        jumps.append(nxt)
 
     # Grow the chain from the first value: at level k every known anchor also
     # yields the anchors 1 .. base-1 jumps of that level later, so after all
@@ -246,7 +259,7 @@ def metrics_rows(
     avg_per_hour.
     """
     keys = list(keys)
-    anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint)
+    anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint, row_bound=stats.rows)
     windowed = assign_windows(events, anchors, keys, stats.max_anchors)
     totals = prefix_scan(windowed, "seq", stats.blocks, keys, counts={"total_events": F.lit(True)})
     # A window's events are consecutive in seq order, so its count so far is
