@@ -206,3 +206,24 @@ def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | No
         return df
     except Exception:
         return None
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+) -> DataFrame:
+    """Read a relational table over JDBC, split into ranges of its ``id`` key.
+
+    Each of the ``partitions`` tasks reads one id range, so the scan is
+    parallel; filters on the result are pushed into the database query.
+    Connection settings and credentials come from the caller.
+    """
+    return spark.read.jdbc(
+        url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+        numPartitions=partitions, properties=properties,
+    )

@@ -18,7 +18,7 @@ from clinicflow import config
 from clinicflow.functions.numbering import plan_blocks, running_count
 from clinicflow.operators import documents as do
 from clinicflow.operators import events as ev
-from clinicflow.sources.tables import DOCUMENTS, INVOICES
+from clinicflow.sources.tables import DOCUMENTS, INVOICES, spread
 from clinicflow.streaming import commits as cm
 from clinicflow.streaming.metrics import read_topic
 
@@ -90,7 +90,7 @@ def start_invoice_stream(
     base = start_id(spark, out_root, invoices)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         held: list[DataFrame] = [batch]
         try:
             offset = cm.rows_before(spark, out_root, batch_id)

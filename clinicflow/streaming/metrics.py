@@ -103,7 +103,10 @@ def _state_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 def metrics_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Streaming metrics rows (with their message text) and rejected messages."""
     ship_package(messages.sparkSession)
-    classified = classify_events(messages.withWatermark("clock", f"{config.WATERMARK_MS // 1000} seconds"))
+    # Topics often have few partitions (the booking topic has one); parsing is
+    # spread over all cores before the rows meet in the state function.
+    parallel = messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
+    classified = classify_events(parallel.withWatermark("clock", f"{config.WATERMARK_MS // 1000} seconds"))
     rejects = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     narrow = classified.select(
         F.lit(0).alias("key"),
@@ -164,6 +167,7 @@ def start_metrics_stream(
     available_now: bool = True,
     start_after_seq: int | None = None,
     from_latest: bool = False,
+    message_sink: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the metrics query and the reject quarantine over the event topic.
 
@@ -172,6 +176,9 @@ def start_metrics_stream(
     their own checkpoints, so a restart resumes without loss or repeats.
     ``start_after_seq`` skips messages at or before a starting position;
     ``from_latest`` sets it to the newest message present at the first start.
+    ``message_sink`` (Kafka writer options, e.g. ``kafka.bootstrap.servers``
+    and ``topic``) adds a third query that publishes the message text of each
+    row to a topic, with its own checkpoint.
     """
     if from_latest:
         start_after_seq = latest_position(spark, source, out_root)
@@ -186,4 +193,10 @@ def start_metrics_stream(
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
         queries.append(w.start(f"{out_root}/{name}"))
+    if message_sink:
+        w = rows.select("value").writeStream.format("kafka").outputMode("append").options(**message_sink).option(
+            "checkpointLocation", f"{checkpoint_root}/messages"
+        )
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+        queries.append(w.start())
     return queries

@@ -76,3 +76,17 @@ def test_kafka_option_mapping(spark):
                                  "offset long, timestamp string, value binary")
     r = from_kafka_rows(rows).first()
     assert (r["seq"], r["value"]) == (5, '{"a":1}')
+
+
+def test_jdbc_append_and_partitioned_read(spark, data_dir):
+    # An in-process Derby database that only this test's JVM sees.
+    url = "jdbc:derby:memory:clinicflow_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    users = read_table(spark, f"{data_dir}/sf0.001", "users")
+    sinks.append_table(users, "", "jdbc", {"url": url, "dbtable": "USERS", **props})
+    from clinicflow.sources.tables import read_jdbc_table
+
+    lo, hi = users.agg(F.min("id"), F.max("id")).first()
+    back = read_jdbc_table(spark, url, "USERS", props, lo, hi, 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r[0] for r in back.select(back.columns[0]).collect()) == sorted(r["id"] for r in users.collect())
