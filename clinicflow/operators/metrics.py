@@ -259,6 +259,11 @@ def metrics_rows(
     avg_per_hour.
     """
     keys = list(keys)
+    if checkpoint:
+        # The kept events feed the anchor search, the window assignment and the
+        # totals; writing them once keeps the parse and clock scan from running
+        # for each of those steps.
+        events = config.cut_lineage(events)
     anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint, row_bound=stats.rows)
     windowed = assign_windows(events, anchors, keys, stats.max_anchors)
     totals = prefix_scan(windowed, "seq", stats.blocks, keys, counts={"total_events": F.lit(True)})
