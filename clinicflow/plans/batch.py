@@ -103,7 +103,7 @@ def render_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return do.store_documents(render_invoice_documents(spark, folder))
+    return do.store_documents(do.document_rows(_text(spark, folder, "appointment_events")))
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_jdbc_append_and_partitioned_read(spark, data_dir):
     back = read_jdbc_table(spark, url, "USERS", props, lo, hi, 4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r[0] for r in back.select(back.columns[0]).collect()) == sorted(r["id"] for r in users.collect())
+
+
+def test_document_keys_cannot_leave_the_store(spark, scratch):
+    # Document rows made up for the test, one with a key that climbs out of the store.
+    rows = spark.createDataFrame(
+        [(1, "invoices/invoice_1.pdf", "u", "INVOICE"), (2, "invoices/invoice_../../escape.pdf", "u", "INVOICE"),
+         (3, "invoices/../../escape2.pdf", "u", "INVOICE")],
+        "seq long, key string, url string, text string")
+    manifest = sinks.write_document_objects(rows, f"{scratch}/objects").collect()
+    assert [r["key"] for r in manifest] == ["invoices/invoice_1.pdf"]
+    assert not os.path.exists(f"{scratch}/escape2.pdf")
