@@ -245,3 +245,23 @@ def patient_activity(patients: DataFrame, appointments: DataFrame, invoices: Dat
         F.coalesce("billed", F.lit(0).cast(MONEY)).cast(MONEY).alias("billed"),
         "last_visit",
     )
+
+
+def invoice_aging(invoices: DataFrame, as_of: str) -> DataFrame:
+    """Open invoices (exactly PENDING or OVERDUE) by status and age in days on ``as_of``.
+
+    ``age_bucket`` is 0-30, 31-60, 61-90 or 90+ days since the UTC creation
+    date; invoices without a creation time fall in ``unknown``.
+    """
+    open_ = invoices.where(F.col("status").isin("PENDING", "OVERDUE"))
+    days = F.datediff(F.to_date(F.lit(as_of)), ft.utc_date(F.col("created_at")))
+    bucket = (
+        F.when(days.isNull(), F.lit("unknown"))
+        .when(days <= 30, F.lit("0-30"))
+        .when(days <= 60, F.lit("31-60"))
+        .when(days <= 90, F.lit("61-90"))
+        .otherwise(F.lit("90+"))
+    )
+    return open_.groupBy("status", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("invoices"), _money_sum(F.col("amount")).alias("amount")
+    )

@@ -253,3 +253,9 @@ def daily_patients_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     return c.groupBy(ft.utc_date(F.col("clock")).alias("day")).agg(
         F.approx_count_distinct("patient_id", rsd).alias("patients")
     )
+
+
+def event_type_mix(messages: DataFrame) -> DataFrame:
+    """Kept events per UTC day and event type text (case kept, so variants show)."""
+    p = parse_events(messages)
+    return p.groupBy(ft.utc_date(F.col("clock")).alias("day"), "event").agg(F.count(F.lit(1)).alias("events"))

@@ -339,3 +339,18 @@ def log_rejects_by_app_day(spark: SparkSession, folder: str) -> DataFrame:
     return lg.rejects_by_app_day(
         lg.logs_too_old(lg.logs_relabel(lg.logs_parse(_text(spark, folder, "log_lines")), _t(spark, folder, "pods")))
     )
+
+
+# Further reports of the same domain
+
+def patient_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return pa.patient_demographics(_text(spark, folder, "patients"))
+
+
+def invoice_aging(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    inv = _t(spark, folder, "invoices")
+    return bi.invoice_aging(inv, as_of or latest_invoice_date(inv))
+
+
+def event_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.event_type_mix(_text(spark, folder, "appointment_events"))

@@ -126,3 +126,18 @@ def test_upserts_last_write_wins_on_real_tables(spark, data_dir):
         if r["id"] not in written:
             assert r["id"] in store
     assert len(store) == len(set(pd.concat([pd.Series([r["id"] for r in pats.collect()]), targets["target"]])))
+
+
+def test_added_reports_match_pandas(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    from clinicflow.plans import batch as b
+
+    mix = b.event_type_mix(spark, folder).toPandas()
+    parsed = ev.parse_events(read_table(spark, folder, "appointment_events")).toPandas()
+    assert mix["events"].sum() == len(parsed)
+    assert set(mix["event"]) == set(parsed["event"])
+    demo = b.patient_demographics(spark, folder).toPandas()
+    assert demo["patients"].sum() == read_table(spark, folder, "patients").count()
+    aging = b.invoice_aging(spark, folder).toPandas()
+    inv = read_table(spark, folder, "invoices").where(F.col("status").isin("PENDING", "OVERDUE"))
+    assert aging["invoices"].sum() == inv.count()
