@@ -8,9 +8,9 @@ group per micro-batch; the micro-batch size is bounded with
 ``max_files_per_trigger``.  Rows of a micro-batch arrive unordered and in
 several Arrow chunks, so they are gathered and sorted by seq first.
 
-A watermark of five seconds is declared on the clock, as the reference stream
-does, but the state has no event-time timeout, so late rows are never dropped:
-a late row counts at the largest clock seen so far.
+A watermark of five seconds (the declared disorder of the topic) is set on
+the clock, but the state has no event-time timeout, so late rows are never
+dropped: a late row counts at the largest clock seen so far.
 """
 
 from __future__ import annotations
