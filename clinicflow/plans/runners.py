@@ -2,7 +2,7 @@
 
 Each runner computes the next state of a table from its requests, writes it
 without overwriting what it read (a new snapshot, or an append of new rows),
-publishes messages where the original service did, and writes the refused
+publishes the messages other jobs consume, and writes the refused
 requests with their reasons.  Rows computed from a table that the runner then
 appends to are checkpointed first, so a recomputation after the append cannot
 see the appended rows.
