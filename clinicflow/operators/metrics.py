@@ -83,7 +83,9 @@ def event_stats(
 def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
     """Kept events with ``now``: the running largest clock (ms) over all messages.
 
-    Columns: seq, now and the ``extra`` parsed columns (e.g. doctor_id).
+    Columns: seq, now, total_events (kept events so far, all keys together)
+    and the ``extra`` parsed columns (e.g. doctor_id).  One block-wise scan
+    gives both running values.
     """
     c = classify_events(messages).select(
         "seq",
@@ -91,8 +93,10 @@ def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str]
         F.col("reason").isNull().alias("kept"),
         *extra,
     )
-    scanned = prefix_scan(c, "seq", stats.blocks, maxima={"now": F.col("ms")})
-    return scanned.where("kept").select("seq", "now", *extra)
+    scanned = prefix_scan(
+        c, "seq", stats.blocks, counts={"total_events": F.col("kept")}, maxima={"now": F.col("ms")}
+    )
+    return scanned.where("kept").select("seq", "now", "total_events", *extra)
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[tuple[str, str]], how: str = "inner") -> DataFrame:
@@ -266,7 +270,11 @@ def metrics_rows(
         events = config.cut_lineage(events)
     anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint, row_bound=stats.rows)
     windowed = assign_windows(events, anchors, keys, stats.max_anchors)
-    totals = prefix_scan(windowed, "seq", stats.blocks, keys, counts={"total_events": F.lit(True)})
+    if keys or "total_events" not in windowed.columns:
+        totals = prefix_scan(windowed.drop("total_events"), "seq", stats.blocks, keys,
+                             counts={"total_events": F.lit(True)})
+    else:
+        totals = windowed
     # A window's events are consecutive in seq order, so its count so far is
     # the running total minus the total before the window's first event.
     firsts = totals.groupBy(*keys, "window_start").agg(F.min("total_events").alias("first_total"))
