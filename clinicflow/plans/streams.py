@@ -88,3 +88,13 @@ def event_fanout(spark: SparkSession, folder: str, max_files_per_trigger: int |
         F.lit("billing").alias("consumer"), F.count(F.lit(1)).alias("rows"), F.max("seq").alias("last_seq")
     )
     return metrics.unionByName(billing)
+
+
+def doctor_metrics_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-doctor metrics of every kept event, computed by the chained streams."""
+    out, ck = _run_dirs(spark, "doctor-metrics")
+    for q in sm.start_doctor_metrics_stream(
+        spark, topic_glob(folder, "appointment_events"), out, ck, max_files_per_trigger
+    ):
+        q.awaitTermination()
+    return spark.read.parquet(f"{out}/doctor_metrics").select(*sm.DOCTOR_COLUMNS)

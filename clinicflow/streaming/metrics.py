@@ -200,3 +200,84 @@ def start_metrics_stream(
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
         queries.append(w.start())
     return queries
+
+
+CLOCK_STATE_SCHEMA = "max_ms long"
+CLOCKED_SCHEMA = "seq long, now long, doctor_id string"
+DOCTOR_OUT_SCHEMA = (
+    "seq long, doctor_id string, total_events long, window_start long, window_end long, "
+    "window_count long, avg_per_hour double"
+)
+DOCTOR_COLUMNS = ["seq", "doctor_id", "total_events", "window_start", "window_end", "window_count", "avg_per_hour"]
+
+
+def _clock_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running largest clock over all messages; emits it for the kept ones."""
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    prior = state.get[0] if state.exists else None
+    now = np.maximum.accumulate(pdf["ms"].to_numpy(dtype=np.int64))
+    if prior is not None and len(now):
+        now = np.maximum(now, int(prior))
+    if len(now):
+        state.update((int(now[-1]),))
+    kept = pdf["kept"].to_numpy(dtype=bool)
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy()[kept], "now": now[kept], "doctor_id": pdf["doctor_id"].to_numpy()[kept]})
+
+
+def _doctor_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One doctor's totals and windows, from rows that already carry ``now``."""
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    total, ws, wc, mx = state.get if state.exists else (0, 0, 0, None)
+    out, nxt = advance_metrics(
+        (int(total), int(ws), int(wc), None if mx is None else int(mx)),
+        pdf["seq"].to_numpy(),
+        pdf["now"].to_numpy(),
+        np.ones(len(pdf), dtype=bool),
+    )
+    state.update(nxt)
+    out.insert(1, "doctor_id", key[0])
+    yield out
+
+
+def start_doctor_metrics_stream(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint_root: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the per-doctor metrics as two chained streaming queries.
+
+    The first keeps only the running largest clock (one small state) and
+    writes ``(seq, now, doctor_id)`` of kept events to ``<out_root>/clocked``;
+    the second reads those files as a stream and keeps one window state per
+    doctor, so doctors advance in parallel.  Results go to
+    ``<out_root>/doctor_metrics``.  With ``available_now`` the queries run one
+    after the other; with a processing-time trigger they run side by side.
+    """
+    ship_package(spark)
+    src = read_topic(spark, source, max_files_per_trigger)
+    classified = classify_events(src.repartition(spark.sparkContext.defaultParallelism))
+    narrow = classified.select(
+        F.lit(0).alias("key"), "seq", ft.epoch_ms(F.col("clock")).alias("ms"),
+        F.col("reason").isNull().alias("kept"), "doctor_id",
+    )
+    clocked = narrow.groupBy("key").applyInPandasWithState(
+        _clock_function, CLOCKED_SCHEMA, CLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def trigger(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+
+    first = trigger(clocked.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{checkpoint_root}/clocked")).start(f"{out_root}/clocked")
+    if available_now:
+        first.awaitTermination()
+    rows = spark.readStream.schema(CLOCKED_SCHEMA).parquet(f"{out_root}/clocked")
+    per_doctor = rows.groupBy("doctor_id").applyInPandasWithState(
+        _doctor_function, DOCTOR_OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    second = trigger(per_doctor.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{checkpoint_root}/doctor_metrics")).start(f"{out_root}/doctor_metrics")
+    return [first, second]

@@ -127,3 +127,15 @@ def test_log_stream_equals_batch(spark, data_dir, scratch):
     assert compare(_rows(got, cols), _rows(want, cols)) is None
     rejected = lg.logs_too_old(lg.logs_relabel(lg.logs_parse(lines), pods)).count()
     assert sl.rejected_too_old(q) == rejected
+
+
+def test_doctor_stream_equals_batch(spark, data_dir, scratch):
+    msgs = read_table(spark, f"{data_dir}/odd", "appointment_events")
+    write_parts(msgs, f"{scratch}/topic", _bounds(msgs, 4))
+    for q in sm.start_doctor_metrics_stream(spark, f"{scratch}/topic/*", f"{scratch}/out", f"{scratch}/ck",
+                                            max_files_per_trigger=1):
+        q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out/doctor_metrics")
+    want = me.doctor_booking_metrics(msgs)
+    cols = sm.DOCTOR_COLUMNS
+    assert compare(_rows(got, cols), _rows(want, cols)) is None
