@@ -10,27 +10,29 @@ For every kept event, in arrival (``seq``) order:
 - the window count counts the window's events so far, and the rate is that
   count over the elapsed hours, floored at a thousandth of an hour.
 
-Each anchor depends on the one before, which no window frame expresses.  The
-anchors depend only on the set of distinct ``now`` values, though, and at
-most one anchor falls into any clock hour.  This module finds them with
-pointer doubling over the distinct values:
+``now`` and the running total come from one block-wise prefix scan
+(``clinicflow.functions.numbering``).  Each anchor depends on the one before,
+which no window frame expresses; the anchors depend only on the set of
+distinct ``now`` values, though, and at most one anchor falls into any clock
+hour.  They are found by pointer doubling over the distinct values:
 
 1. ``next(v)``, the first value more than an hour after ``v``, by a running
-   minimum over each clock hour (with the next non-empty hour as fallback);
-2. jump tables ``next^(2^k)``, each a self-join of the previous level,
-   checkpointed to cut lineage;
+   minimum within each clock hour (the next non-empty hour as fallback);
+2. jump tables ``next^(2^k)``, each a self-join of the previous level
+   (broadcast when the event count bounds them below the broadcast limit,
+   shuffled on the value otherwise), checkpointed to cut lineage;
 3. the anchor chain, grown from the first value by one join per level.
 
 The number of levels is the logarithm of the number of clock hours spanned,
 every step is a distributed join, and no task sees more than one clock hour
-of one key.  Events then find their anchor by an equi-join on the clock hour
-(the anchor of an event lies in its hour or the hour before), and counts use
-the block-wise prefix scan of ``clinicflow.functions.numbering``.
+of one key.  Events find their anchor by an equi-join on the clock hour (the
+anchor of an event lies in its hour or the hour before), and because a
+window's events are consecutive in seq order, its count so far is the running
+total minus the total before its first event.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

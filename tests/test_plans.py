@@ -1,6 +1,5 @@
 """Physical plan checks: no row-at-a-time Python, no unpartitioned window over events."""
 
-import re
 
 import pytest
 
