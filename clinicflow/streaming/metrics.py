@@ -6,7 +6,9 @@ largest clock seen so far.  The metrics semantics have one global state (every
 event advances the same total and window), so the state function runs as one
 group per micro-batch; the micro-batch size is bounded with
 ``max_files_per_trigger``.  Rows of a micro-batch arrive unordered and in
-several Arrow chunks, so they are gathered and sorted by seq first.
+several Arrow chunks, so they are gathered and sorted by seq first.  Readers
+take at most ``config.MAX_FILES_PER_TRIGGER`` files per micro-batch unless
+told otherwise, so that batch is always bounded.
 
 A watermark of five seconds (the declared disorder of the topic) is set on
 the clock, but the state has no event-time timeout, so late rows are never
@@ -128,10 +130,8 @@ def read_topic(spark: SparkSession, source: str, max_files_per_trigger: int | No
     as they arrive.  A Kafka topic gives the same columns with
     ``readStream.format("kafka")`` and ``value`` cast to text.
     """
-    reader = spark.readStream.schema(EVENT_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
+    return spark.readStream.schema(EVENT_MESSAGES).option("maxFilesPerTrigger", str(limit)).parquet(source)
 
 
 def latest_position(spark: SparkSession, source: str, out_root: str) -> int:
@@ -274,7 +274,10 @@ def start_doctor_metrics_stream(
         "checkpointLocation", f"{checkpoint_root}/clocked")).start(f"{out_root}/clocked")
     if available_now:
         first.awaitTermination()
-    rows = spark.readStream.schema(CLOCKED_SCHEMA).parquet(f"{out_root}/clocked")
+    limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
+    rows = spark.readStream.schema(CLOCKED_SCHEMA).option("maxFilesPerTrigger", str(limit)).parquet(
+        f"{out_root}/clocked"
+    )
     per_doctor = rows.groupBy("doctor_id").applyInPandasWithState(
         _doctor_function, DOCTOR_OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
