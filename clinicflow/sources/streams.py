@@ -17,7 +17,7 @@ def kafka_options(
     username: str | None = None,
     password: str | None = None,
     mechanism: str = "PLAIN",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = 1_000_000,
 ) -> dict[str, str]:
     """Reader options for the event topic; credentials come from the caller.
 
@@ -31,8 +31,7 @@ def kafka_options(
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
-    if max_offsets_per_trigger:
-        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if username is not None:
         login = (
             "org.apache.kafka.common.security.plain.PlainLoginModule required "
