@@ -23,7 +23,8 @@ def kafka_options(
 
     ``starting_offsets`` is ``earliest`` for the billing consumer (it reads
     the topic from the beginning) and ``latest`` for the live metrics.  With a
-    user name the connection uses SASL over TLS.
+    user name the connection uses SASL over TLS.  ``max_offsets_per_trigger``
+    bounds each micro-batch.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
