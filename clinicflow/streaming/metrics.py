@@ -18,6 +18,7 @@ dropped: a late row counts at the largest clock seen so far.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -123,6 +124,24 @@ def metrics_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_text, rejects
 
 
+@contextmanager
+def single_state_partition(spark: SparkSession):
+    """Start a query whose state has one key with one state partition.
+
+    A streaming query copies the session settings when it starts and keeps
+    the number of state partitions in its checkpoint, so the setting applies
+    to that query only, also after restarts.  One global key needs one state
+    store instead of one per shuffle partition.
+    """
+    key = "spark.sql.shuffle.partitions"
+    prior = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, prior)
+
+
 def read_topic(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The event topic as a stream of ``(seq, clock, value)`` Parquet files.
 
@@ -192,7 +211,8 @@ def start_metrics_stream(
             "checkpointLocation", f"{checkpoint_root}/{name}"
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-        queries.append(w.start(f"{out_root}/{name}"))
+        with single_state_partition(spark):
+            queries.append(w.start(f"{out_root}/{name}"))
     if message_sink:
         w = rows.select("value").writeStream.format("kafka").outputMode("append").options(**message_sink).option(
             "checkpointLocation", f"{checkpoint_root}/messages"
@@ -270,8 +290,9 @@ def start_doctor_metrics_stream(
     def trigger(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
 
-    first = trigger(clocked.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", f"{checkpoint_root}/clocked")).start(f"{out_root}/clocked")
+    with single_state_partition(spark):
+        first = trigger(clocked.writeStream.format("parquet").outputMode("append").option(
+            "checkpointLocation", f"{checkpoint_root}/clocked")).start(f"{out_root}/clocked")
     if available_now:
         first.awaitTermination()
     limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
