@@ -215,11 +215,13 @@ def doctor_bookings(messages: DataFrame) -> DataFrame:
 def top_doctors(messages: DataFrame, k: int = 10) -> DataFrame:
     """Doctors with rank at most ``k`` by created events, all ties at the cut kept.
 
-    rank = 1 + number of doctors with strictly more bookings.  The cut value
-    comes from a distributed top-k (each partition keeps ``k`` rows); ranks are
-    then computed over the at most ``k`` distinct booking counts that pass it.
+    rank = 1 + number of doctors with strictly more bookings.  The counts per
+    doctor (one row per doctor id) are written once, so the events are parsed
+    once; the cut value comes from a distributed top-k (each partition keeps
+    ``k`` rows), and ranks are computed over the at most ``k`` distinct
+    booking counts that pass it.
     """
-    counts = doctor_bookings(messages)
+    counts = config.cut_lineage(doctor_bookings(messages))
     cut_row = counts.orderBy(F.desc("bookings")).limit(k).agg(F.min("bookings").alias("cut")).first()
     cut = cut_row["cut"] if cut_row else None
     if cut is None:
