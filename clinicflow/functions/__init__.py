@@ -1,0 +1 @@
+"""Column expressions and distributed helpers shared by the operators."""

@@ -1,0 +1 @@
+"""Ready-made jobs over a folder of tables: batch, streams and keyed-write runners."""

@@ -1,0 +1 @@
+"""Table readers, stream readers and sinks."""
