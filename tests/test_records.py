@@ -138,3 +138,12 @@ def test_quantiles_within_rank_error(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[status][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_dashboard_summary_job_with_missing_tables(spark, data_dir, scratch):
+    from clinicflow.plans import batch as b
+
+    read_table(spark, f"{data_dir}/sf0.001", "appointments").write.parquet(f"{scratch}/appointments.parquet")
+    row = b.dashboard_summary(spark, scratch).first()
+    assert row["patients"] == 0 and row["revenue"] == 0
+    assert row["appointments"] == read_table(spark, f"{data_dir}/sf0.001", "appointments").count()
