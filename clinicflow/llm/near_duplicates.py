@@ -184,3 +184,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     out = sketches.join(named, "set_id", "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(id), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the smallest id.
+
+    Rows are told apart even where ids are null or repeated.
+    """
+    key = F.struct(F.col(id).alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")), "near-duplicates")
+    kept = near_duplicates(rows, "key", f"row.{text}").where("kept")
+    return rows.join(kept.select(F.col("key.row").alias("kept_row")), F.col("key.row") == F.col("kept_row"), "left_semi").select(*(F.col("row")[c].alias(c) for c in docs.columns))
