@@ -24,14 +24,15 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "__malformed__"
 
-_JSON_OPTIONS = {
+# Standard JSON only.
+STRICT = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
+_JSON_OPTIONS = STRICT | {"columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
 def object_schema(keys: Sequence[str]) -> StructType:
@@ -118,7 +119,8 @@ def jackson_text(v: Column) -> Column:
 def text_to_long(s: Column) -> Column:
     """Numeric text to a long, truncating fractions; NULL when not numeric."""
     t = F.regexp_replace(s, r"^\s+|\s+$", "")
-    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
+    numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(numeric, F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,9)").try_cast("bigint")))
 
 
 def jackson_long(v: Column) -> Column:
@@ -139,12 +141,16 @@ def jackson_long(v: Column) -> Column:
 
 
 def js_number_text(v: Column) -> Column:
-    """A JSON number in the shortest decimal form a JavaScript engine prints."""
+    """A JSON number in its shortest decimal form, always without an exponent."""
     raw = v.cast("string")
     dec = F.regexp_replace(F.regexp_replace(raw, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     d = F.try_variant_get(v, "$", "double")
-    whole = (F.abs(d) < F.lit(1e15)) & (d == F.floor(d))
-    flt = F.when(whole, F.floor(d).cast("bigint").cast("string")).otherwise(d.cast("string"))
+    small = F.rtrim(F.format_string("%.30f", d), F.lit("0"))
+    flt = (
+        F.when(d == F.rint(d), F.format_string("%.0f", d))
+        .when(F.abs(d) < F.lit(1e-3), F.regexp_replace(small, r"\.$", ""))
+        .otherwise(d.cast("string"))
+    )
     return F.when(_is_decimal(v), dec).when(_is_float(v), flt).otherwise(raw)
 
 

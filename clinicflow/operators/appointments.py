@@ -109,9 +109,8 @@ def list_appointments(appointments: DataFrame) -> DataFrame:
     ordered = appointments.select(
         "id", "patient_id", "doctor_id", "time",
         F.when(F.col("time").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("__has_time"),
-        F.unix_micros(F.col("time").cast("timestamp")).alias("__t"),
     )
-    return position(ordered, [F.col("__has_time").asc(), F.col("__t").desc(), F.col("id").desc()]).select(
+    return position(ordered, [F.col("__has_time").asc(), F.col("time").desc(), F.col("id").desc()]).select(
         "position", "id", "patient_id", "doctor_id", "time"
     )
 

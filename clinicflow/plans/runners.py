@@ -38,7 +38,8 @@ def run_booking_job(
     new = config.cut_lineage(ap.new_appointments(current, requests))
     sinks.append_table(ap.booking_refusals(requests), rejects_path)
     sinks.append_table(new.select("id", "patient_id", "doctor_id", "time"), appointments_path)
-    sinks.publish_messages(ap.booking_event_messages(new), events_target, events_format, events_options)
+    messages = ap.booking_event_messages(new).join(requests.select("seq", "clock"), "seq")
+    sinks.publish_messages(messages, events_target, events_format, events_options)
     return new
 
 

@@ -32,12 +32,9 @@ _BASE = StructType([StructField("base_id", LongType(), False)])
 def start_id(spark: SparkSession, out_root: str, invoices: DataFrame) -> int:
     """Largest invoice id at the first start, remembered across restarts."""
     path = f"{out_root}/_base"
-    try:
-        row = spark.read.schema(_BASE).parquet(path).first()
-        if row is not None:
-            return int(row["base_id"])
-    except Exception:
-        pass
+    row = cm.read_or_empty(spark, path, _BASE).first()
+    if row is not None:
+        return int(row["base_id"])
     row = invoices.agg(F.max("id").alias("m")).first()
     base = int(row["m"]) if row and row["m"] is not None else 0
     spark.createDataFrame([(base,)], _BASE).write.mode("errorifexists").parquet(path)
@@ -78,7 +75,7 @@ def invoice_batch(
 
 def start_invoice_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     invoices: DataFrame,
     out_root: str,
     checkpoint_root: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -25,16 +26,19 @@ COMMITS = StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, empty only where the path does not exist; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """The commit table: one row per committed batch."""
-    return _read_or_empty(spark, f"{root}/_commits", COMMITS)
+    return read_or_empty(spark, f"{root}/_commits", COMMITS)
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -75,7 +79,7 @@ def write_batch(
 
 def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Rows of output ``name`` from committed attempts only."""
-    data = _read_or_empty(
+    data = read_or_empty(
         spark,
         f"{root}/{name}",
         StructType(list(schema.fields) + [StructField("batch_id", LongType()), StructField("attempt", StringType())]),

@@ -33,6 +33,7 @@ from clinicflow.operators.events import classify_events
 from clinicflow.operators.metrics import message_text
 from clinicflow.session import ship_package
 from clinicflow.sources.tables import EVENT_MESSAGES
+from clinicflow.streaming.commits import read_or_empty
 
 STATE_SCHEMA = "total long, window_start long, window_count long, max_ms long"
 OUT_SCHEMA = (
@@ -142,13 +143,15 @@ def single_state_partition(spark: SparkSession):
         spark.conf.set(key, prior)
 
 
-def read_topic(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """The event topic as a stream of ``(seq, clock, value)`` Parquet files.
 
     ``source`` is a folder or glob of Parquet files; new files are picked up
-    as they arrive.  A Kafka topic gives the same columns with
-    ``readStream.format("kafka")`` and ``value`` cast to text.
+    as they arrive.  A stream that has these columns is taken as it is, such as
+    a Kafka topic read with ``sources.streams.read_kafka_topic``.
     """
+    if isinstance(source, DataFrame):
+        return source
     limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
     return spark.readStream.schema(EVENT_MESSAGES).option("maxFilesPerTrigger", str(limit)).parquet(source)
 
@@ -162,24 +165,18 @@ def latest_position(spark: SparkSession, source: str, out_root: str) -> int:
     """
     path = f"{out_root}/_start"
     schema = "start_seq long"
-    try:
-        row = spark.read.schema(schema).parquet(path).first()
-        if row is not None:
-            return int(row["start_seq"])
-    except Exception:
-        pass
-    try:
-        row = spark.read.schema(EVENT_MESSAGES).parquet(source).agg(F.max("seq").alias("m")).first()
-        start = int(row["m"]) if row and row["m"] is not None else -(1 << 62)
-    except Exception:
-        start = -(1 << 62)
+    row = read_or_empty(spark, path, schema).first()
+    if row is not None:
+        return int(row["start_seq"])
+    row = read_or_empty(spark, source, EVENT_MESSAGES).agg(F.max("seq").alias("m")).first()
+    start = int(row["m"]) if row and row["m"] is not None else -(1 << 62)
     spark.createDataFrame([(start,)], schema).write.mode("errorifexists").parquet(path)
     return start
 
 
 def start_metrics_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
@@ -194,7 +191,8 @@ def start_metrics_stream(
     rejected messages to ``<out_root>/rejects``; both are file sinks with
     their own checkpoints, so a restart resumes without loss or repeats.
     ``start_after_seq`` skips messages at or before a starting position;
-    ``from_latest`` sets it to the newest message present at the first start.
+    ``from_latest`` sets it to the newest message present in the folder at the
+    first start (a Kafka stream says ``startingOffsets=latest`` instead).
     ``message_sink`` (Kafka writer options, e.g. ``kafka.bootstrap.servers``
     and ``topic``) adds a third query that publishes the message text of each
     row to a topic, with its own checkpoint.
@@ -261,7 +259,7 @@ def _doctor_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 
 def start_doctor_metrics_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,

@@ -28,7 +28,8 @@ def test_booking_job_appends_and_publishes(spark, data_dir, scratch):
     assert spark.read.parquet(appts).count() == before + n_new
     published = spark.read.parquet(f"{scratch}/topic")
     assert published.count() == n_new
-    assert ev.parse_events(published.withColumn("clock", F.current_timestamp())).count() == n_new
+    assert ev.parse_events(published).count() == n_new
+    assert published.where("clock IS NULL").count() == 0
     refused = spark.read.parquet(f"{scratch}/rejects").count()
     assert refused + n_new == requests.count()
 
