@@ -4,7 +4,7 @@ All values are made up for the tests.
 """
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json as fj
@@ -66,5 +66,5 @@ def test_only_a_missing_path_counts_as_an_empty_table(spark, tmp_path):
     assert commits.read_or_empty(spark, f"{tmp_path}/none", "a long").count() == 0
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged" / "part.parquet").write_bytes(b"not a table")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         commits.read_or_empty(spark, f"{tmp_path}/damaged", "a long").collect()
