@@ -108,7 +108,8 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     weak = F.concat(_spans(own, WEAK_SECRET, "secret"), _spans(own, ACCOUNT, "account"), _spans(own, ENDPOINT, "endpoint"))
     parts = stored(rows.select("id", F.md5("text").alias("content"), strong.alias("strong"), weak.alias("weak")), "credentials")
     some = parts.where(F.size("weak") > 0).select("content", F.concat("strong", "weak").alias("parts")).distinct()
-    joined = parts.join(_linked(some), "content", "left")
+    # Written out first, so that Spark can split the join where many texts are equal.
+    joined = parts.join(stored(_linked(some), "credentials"), "content", "left")
     every = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(_SPAN))))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(every, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind")))
