@@ -163,7 +163,8 @@ def unknown_patient_bookings(appointments: DataFrame, patients: DataFrame) -> Da
     pid = F.col("patient_id")
     missing = appointments.where(_blank(pid)).select("id", "patient_id", F.lit("missing").alias("reason"))
     named = appointments.where(~_blank(pid)).select("id", "patient_id")
-    known = patients.select(F.col("id").alias("patient_id")).distinct()
+    # Not made distinct: Spark splits a busy patient id only in a join of plain rows.
+    known = patients.select(F.col("id").alias("patient_id"))
     unknown = named.join(known, "patient_id", "left_anti").select("id", "patient_id", F.lit("unknown").alias("reason"))
     return missing.unionByName(unknown)
 

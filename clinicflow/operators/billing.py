@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow import config
 from clinicflow.functions import numbers as fn
 from clinicflow.functions import times as ft
 from clinicflow.operators.appointments import position
@@ -59,14 +60,14 @@ def pay_invoices(invoices: DataFrame, requests: DataFrame) -> DataFrame:
 def pay_request_outcomes(invoices: DataFrame, requests: DataFrame) -> DataFrame:
     """Each pay request classified: unknown, repeat, already_paid or paid.
 
-    The first request per invoice id is found with ``min(seq)``, a map-side
-    combinable aggregate, so a hot invoice id does not gather its requests.
+    What is known of each requested invoice (its first request and its state)
+    is written out before the requests meet it, so Spark can split the requests
+    of a hot invoice id.
     """
     inv = invoices.select("id", (F.col("status") == F.lit("PAID")).alias("__was_paid"))
     firsts = requests.groupBy("invoice_id").agg(F.min("seq").alias("__first"))
-    j = requests.select("seq", "invoice_id").join(inv, requests["invoice_id"] == inv["id"], "left").join(
-        firsts, "invoice_id", "left"
-    )
+    known = config.cut_lineage(firsts.join(inv, firsts["invoice_id"] == inv["id"]).drop("invoice_id"))
+    j = requests.select("seq", "invoice_id").join(known, F.col("invoice_id") == F.col("id"), "left")
     outcome = (
         F.when(F.col("id").isNull(), F.lit("unknown"))
         .when(F.col("seq") != F.col("__first"), F.lit("repeat"))

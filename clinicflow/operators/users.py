@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow import config
 from clinicflow.functions.numbering import Blocks, plan_blocks, serial_ids
 
 
@@ -12,27 +13,22 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.length(c) == 0)
 
 
-def registration_outcomes(users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each /register request with its refusal reason (NULL when accepted).
-
-    Refused: missing_credentials (email or hash null or empty), email_taken
-    (a stored user has exactly this email), duplicate_request (an earlier
-    request with exactly this email was accepted).  The first request per
-    email is found with ``min(seq)`` per email, a map-side combinable
-    aggregate, so a hot email never gathers its requests in one place.
-    """
+def _registrations(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The /register requests with both credentials, and those that lack one."""
     reg = requests.where(F.col("route") == F.lit("/register")).select("seq", "email", "password_hash")
     missing = _blank(F.col("email")) | _blank(F.col("password_hash"))
-    complete = reg.where(~missing)
-    taken = users.select(F.col("email")).distinct().withColumn("__taken", F.lit(True))
-    firsts = complete.groupBy("email").agg(F.min("seq").alias("__first"))
-    j = reg.join(taken, "email", "left").join(firsts, "email", "left")
-    reason = (
-        F.when(missing, F.lit("missing_credentials"))
-        .when(F.col("__taken").isNotNull(), F.lit("email_taken"))
-        .when(F.col("seq") != F.col("__first"), F.lit("duplicate_request"))
-    )
-    return j.select("seq", "email", "password_hash", reason.alias("reason"))
+    return reg.where(~missing), reg.where(missing)
+
+
+def accepted_registrations(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The first complete /register request of each email that no stored user has.
+
+    Only one request per email, found map-side first, meets the users.
+    """
+    complete, _ = _registrations(requests)
+    firsts = complete.groupBy("email").agg(F.min_by(F.struct("seq", "password_hash"), "seq").alias("__first"))
+    new = firsts.join(users.select("email").distinct(), "email", "left_anti")
+    return new.select("__first.seq", "email", "__first.password_hash")
 
 
 def _max_id(table: DataFrame) -> int:
@@ -45,28 +41,39 @@ def register_users(users: DataFrame, requests: DataFrame, blocks: Blocks | None
 
     New ids continue after the largest stored id, dense in seq order.
     """
-    accepted = registration_outcomes(users, requests).where(F.col("reason").isNull())
+    accepted = accepted_registrations(users, requests)
     blocks = blocks or plan_blocks(requests, "seq")
     new = serial_ids(accepted, "seq", blocks, _max_id(users))
     return users.select("id", "email", "password_hash").unionByName(new.select("id", "email", "password_hash"))
 
 
 def registration_refusals(users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Refused registration requests with seq and reason."""
-    o = registration_outcomes(users, requests)
-    return o.where(F.col("reason").isNotNull()).select("seq", "reason")
+    """Refused registration requests with seq and reason.
+
+    missing_credentials: email or hash null or empty; email_taken: a stored user
+    has exactly this email; duplicate_request: an earlier request with exactly
+    this email was accepted.  The accepted requests are written out before the
+    others meet them, so Spark can split a hot email.
+    """
+    complete, missing = _registrations(requests)
+    accepted = accepted_registrations(users, requests).select("email", F.col("seq").alias("__accepted"))
+    j = complete.join(config.cut_lineage(accepted), "email", "left")
+    reason = F.when(F.col("__accepted").isNull(), F.lit("email_taken")).otherwise(F.lit("duplicate_request"))
+    refused = j.where(~F.col("seq").eqNullSafe(F.col("__accepted"))).select("seq", reason.alias("reason"))
+    return refused.unionByName(missing.select("seq", F.lit("missing_credentials").alias("reason")))
 
 
 def lookup_users(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Each complete /login request resolved to a user with exactly that email.
 
     One user per email is kept first (``min(id)``), so the join never
-    multiplies requests when emails repeat.
+    multiplies requests when emails repeat.  These users are written out, so
+    Spark can split the logins of a hot email.
     """
     logins = requests.where(
         (F.col("route") == F.lit("/login")) & ~_blank(F.col("email")) & ~_blank(F.col("password_hash"))
     ).select("seq", "email")
-    owners = users.groupBy("email").agg(F.min("id").alias("user_id"))
+    owners = config.cut_lineage(users.groupBy("email").agg(F.min("id").alias("user_id")))
     j = logins.join(owners, "email", "left")
     return j.select("seq", "email", F.col("user_id").isNotNull().alias("found"), "user_id")
 

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)`` where ``folder`` holds one Parquet
 table per name (``<folder>/<table>.parquet``) and returns the result as a
-DataFrame; nothing is collected.  Writing a result is left to the caller
-(see ``clinicflow.sources.sinks``).
+DataFrame; nothing is collected.  Jobs that change a table write the next one,
+with the events and refusals that go with it, into a new folder under
+``spark.checkpoint.dir`` and return that table; the folder read is left as it is.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow import config
 from clinicflow.functions import times as ft
 from clinicflow.operators import appointments as ap
 from clinicflow.operators import billing as bi
@@ -21,6 +23,8 @@ from clinicflow.operators import logs as lg
 from clinicflow.operators import metrics as me
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
+from clinicflow.plans import runners
+from clinicflow.sources.sinks import append_table
 from clinicflow.sources.tables import read_optional, read_table
 
 
@@ -130,7 +134,8 @@ def invoice_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pay_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return bi.pay_invoices(_t(spark, folder, "invoices"), _t(spark, folder, "pay_requests"))
+    root = config.new_run_dir(spark, "pay-invoices")
+    return spark.read.parquet(runners.run_pay_job(_t(spark, folder, "invoices"), _t(spark, folder, "pay_requests"), root))
 
 
 def pay_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +218,11 @@ def dashboard_live_merge(spark: SparkSession, folder: str) -> DataFrame:
 # Appointments
 
 def book_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    return ap.book_appointments(_t(spark, folder, "appointments"), _t(spark, folder, "booking_requests"))
+    root = config.new_run_dir(spark, "book-appointments")
+    append_table(_t(spark, folder, "appointments"), f"{root}/appointments")
+    requests = _t(spark, folder, "booking_requests")
+    runners.run_booking_job(spark, f"{root}/appointments", requests, f"{root}/events", f"{root}/rejects")
+    return spark.read.parquet(f"{root}/appointments")
 
 
 def booking_event_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +261,8 @@ def doctor_day_load(spark: SparkSession, folder: str) -> DataFrame:
 # Patients and users
 
 def patient_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    return pa.patient_upserts(_t(spark, folder, "patients"), _text(spark, folder, "patient_writes"))
+    root = config.new_run_dir(spark, "patient-upserts")
+    return spark.read.parquet(runners.run_patient_job(_t(spark, folder, "patients"), _text(spark, folder, "patient_writes"), root))
 
 
 def scan_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +282,10 @@ def patient_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
-    return us.register_users(_t(spark, folder, "users"), _t(spark, folder, "auth_requests"))
+    root = config.new_run_dir(spark, "register-users")
+    append_table(_t(spark, folder, "users"), f"{root}/users")
+    runners.run_registration_job(spark, f"{root}/users", _t(spark, folder, "auth_requests"), f"{root}/rejects")
+    return spark.read.parquet(f"{root}/users")
 
 
 def lookup_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,23 @@
 import pytest
 
 from clinicflow.operators import metrics as me
+from clinicflow.operators import patients as pa
+from clinicflow.operators import users as us
 from clinicflow.plans import batch as b
 from clinicflow.sources.tables import read_table
 
+
+def register_users(spark, folder):
+    return us.register_users(read_table(spark, folder, "users"), read_table(spark, folder, "auth_requests"))
+
+
+def patient_upserts(spark, folder):
+    return pa.patient_upserts(read_table(spark, folder, "patients"), read_table(spark, folder, "patient_writes"))
+
+
 JOBS = [
     b.parse_events, b.running_total, b.late_events, b.derive_invoices, b.store_documents, b.list_appointments,
-    b.list_invoices, b.book_appointments, b.register_users, b.patient_upserts, b.scan_patients, b.shaped_logs,
+    b.list_invoices, b.booking_event_messages, register_users, patient_upserts, b.scan_patients, b.shaped_logs,
     b.top_doctors, b.invoice_reconciliation, b.doctor_revenue,
 ]
 
@@ -83,3 +94,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     plan = _plan(b.logs_relabel(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(container), Not(EqualTo(container,POD))]" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [b.filter_metric_type, b.latest_metrics, b.dashboard_live_merge, b.patient_intake, b.logs_select, b.stderr_by_app_hour])
+def test_texts_are_parsed_once(spark, data_dir, job):
+    assert _optimized(job(spark, f"{data_dir}/sf0.001")).count("from_json") == 1
+
+
+def test_requests_never_meet_a_grouped_side(spark, data_dir):
+    # Spark splits a hot key only where both sides of the join come straight from an exchange.
+    folder = f"{data_dir}/sf0.001"
+    users, requests = read_table(spark, folder, "users"), read_table(spark, folder, "auth_requests")
+    for df in (b.pay_request_outcomes(spark, folder), us.lookup_users(users, requests), us.registration_refusals(users, requests), b.unknown_patient_bookings(spark, folder)):
+        assert "Aggregate" not in _optimized(df)

@@ -88,6 +88,25 @@ def test_register_case_sensitive_first_wins(spark):
     assert found == {6: None}
 
 
+def test_refused_registrations(spark):
+    users = spark.createDataFrame([(5, "old@x", "h")], "id BIGINT, email STRING, password_hash STRING")
+    # Made-up credentials.
+    reqs = spark.createDataFrame(
+        [(1, T0, "/register", "a@x", "h1"), (2, T0, "/register", "a@x", "h2"), (3, T0, "/register", "old@x", "h3"),
+         (4, T0, "/register", None, "h4"), (5, T0, "/register", "b@x", ""), (6, T0, "/login", "a@x", "h")],
+        "seq BIGINT, clock TIMESTAMP, route STRING, email STRING, password_hash STRING",
+    )
+    refused = {r["seq"]: r["reason"] for r in us.registration_refusals(users, reqs).collect()}
+    assert refused == {2: "duplicate_request", 3: "email_taken", 4: "missing_credentials", 5: "missing_credentials"}
+
+
+def test_pay_request_outcomes(spark):
+    invoices = spark.createDataFrame([(1, "PENDING"), (2, "PAID")], "id BIGINT, status STRING")
+    requests = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 9), (5, None)], "seq BIGINT, invoice_id BIGINT")
+    found = {r["seq"]: r["outcome"] for r in bi.pay_request_outcomes(invoices, requests).collect()}
+    assert found == {1: "paid", 2: "repeat", 3: "already_paid", 4: "unknown", 5: "unknown"}
+
+
 def test_appointments_listing_and_booking(spark):
     appts = spark.createDataFrame(
         [(1, "p", "d", dt.datetime(2026, 3, 1, 9)), (2, "p", "d", None), (3, "p", "d", dt.datetime(2026, 3, 2, 9))],
