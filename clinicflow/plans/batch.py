@@ -205,6 +205,10 @@ def filter_metric_type(spark: SparkSession, folder: str) -> DataFrame:
     return da.parse_metrics_messages(_text(spark, folder, "portal_messages"))
 
 
+def analytics_figures_text(spark: SparkSession, folder: str) -> DataFrame:
+    return da.analytics_figures_text(filter_metric_type(spark, folder))
+
+
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return da.latest_metrics(filter_metric_type(spark, folder))
 

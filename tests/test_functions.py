@@ -1,7 +1,7 @@
 """Column functions: lenient JSON coercion, leading integers, fees, times."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions import numbers as fn
 from clinicflow.functions import times as ft
 from clinicflow.operators import events as ev
+from clinicflow.operators.dashboard import analytics_figures_text
 
 FEES = [
     ("3", Decimal("80.00")), ("3.9", Decimal("80.00")), ("d1", Decimal("60.00")), ("0", Decimal("60.00")),
@@ -110,3 +111,17 @@ def test_grouped_text(spark):
                                "x decimal(20,2)")
     got = [r[0] for r in df.select(fn.grouped_text(F.col("x"))).collect()]
     assert got == ["1,234,567.5", "80", "0", "-1,234.25"]
+
+
+def test_one_decimal_text_rounds_the_exact_value(spark):
+    near_ties = [sign * (k + t) for sign in (1, -1) for k in (0, 1, 7, 1000, 2**40) for t in (0.05, 0.15, 0.25, 0.35, 0.45, 0.75, 0.95, 0.96)]
+    values = [0.0, -0.04, 1000.0, 2.0**50 + 0.25, 2.0**53 + 2, 1.2345678901234567e18, -9.8765432109876543e20, *near_ties]
+    df = spark.createDataFrame([(x,) for x in values], "x DOUBLE")
+    got = {r["x"]: r["t"] for r in df.select("x", fn.one_decimal_text(F.col("x")).alias("t")).collect()}
+    assert got == {x: str(Decimal(x).quantize(Decimal("0.1"), ROUND_HALF_UP)) for x in values}
+
+
+def test_analytics_figures_text(spark):
+    metrics = spark.createDataFrame([(1, 1234567, 0.25), (2, -1234, 0.15), (3, None, None)], "seq BIGINT, total_events_created BIGINT, avg_appointments_per_hour DOUBLE")
+    got = [tuple(r) for r in analytics_figures_text(metrics).orderBy("seq").collect()]
+    assert got == [(1, "1,234,567", "0.3"), (2, "-1,234", "0.1"), (3, "0", "0.0")]
