@@ -24,7 +24,7 @@ from clinicflow.operators import metrics as me
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
 from clinicflow.plans import runners
-from clinicflow.sources.sinks import append_table
+from clinicflow.sources.sinks import append_table, write_document_objects
 from clinicflow.sources.tables import read_optional, read_table
 
 
@@ -107,7 +107,10 @@ def render_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return do.store_documents(do.document_rows(_text(spark, folder, "appointment_events")))
+    """Write the latest document of each key as an object into a new folder; returns those documents."""
+    rows = do.document_rows(_text(spark, folder, "appointment_events"))
+    stored = write_document_objects(rows, f"{config.new_run_dir(spark, 'documents')}/objects")
+    return stored.select("key", "seq", "url", "text", "content")
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 
 import pytest
 
+from clinicflow.operators import documents as do
 from clinicflow.operators import metrics as me
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
@@ -18,8 +19,12 @@ def patient_upserts(spark, folder):
     return pa.patient_upserts(read_table(spark, folder, "patients"), read_table(spark, folder, "patient_writes"))
 
 
+def latest_documents(spark, folder):
+    return do.store_documents(do.document_rows(read_table(spark, folder, "appointment_events")))
+
+
 JOBS = [
-    b.parse_events, b.running_total, b.late_events, b.derive_invoices, b.store_documents, b.list_appointments,
+    b.parse_events, b.running_total, b.late_events, b.derive_invoices, latest_documents, b.list_appointments,
     b.list_invoices, b.booking_event_messages, register_users, patient_upserts, b.scan_patients, b.shaped_logs,
     b.top_doctors, b.invoice_reconciliation, b.doctor_revenue,
 ]

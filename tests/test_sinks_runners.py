@@ -1,13 +1,15 @@
 """Sinks and the operational keyed-write jobs."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
+from clinicflow import config
 from clinicflow.functions.pdf import is_well_formed_pdf
 from clinicflow.operators import documents as do
 from clinicflow.operators import events as ev
-from clinicflow.plans import runners
+from clinicflow.plans import batch, runners
 from clinicflow.sources import sinks
 from clinicflow.sources.streams import from_kafka_rows, kafka_options
 from clinicflow.sources.tables import read_table
@@ -97,8 +99,22 @@ def test_document_keys_cannot_leave_the_store(spark, scratch):
     # Document rows made up for the test, one with a key that climbs out of the store.
     rows = spark.createDataFrame(
         [(1, "invoices/invoice_1.pdf", "u", "INVOICE"), (2, "invoices/invoice_../../escape.pdf", "u", "INVOICE"),
-         (3, "invoices/../../escape2.pdf", "u", "INVOICE")],
+         (3, "invoices/../../escape2.pdf", "u", "INVOICE"), (4, "x" * 300, "u", "INVOICE"), (5, "a\0b", "u", "INVOICE")],
         "seq long, key string, url string, text string")
     manifest = sinks.write_document_objects(rows, f"{scratch}/objects").collect()
-    assert [r["key"] for r in manifest] == ["invoices/invoice_1.pdf"]
-    assert not os.path.exists(f"{scratch}/escape2.pdf")
+    assert len(manifest) == 5
+    assert [r["path"] for r in manifest if r["path"]] == [f"{scratch}/objects/invoices/invoice_1.pdf"]
+    assert [os.path.join(at, f) for at, _, files in os.walk(scratch) for f in files if f.endswith(".pdf")] == [f"{scratch}/objects/invoices/invoice_1.pdf"]
+
+
+def test_stored_documents_are_objects_too(spark, data_dir):
+    stored = batch.store_documents(spark, f"{data_dir}/sf0.001").select("key", "content").collect()
+    root = max(glob.glob(f"{config.work_root(spark)}/documents-*/objects"), key=os.path.getmtime)
+    for row in stored:
+        with open(f"{root}/{row['key']}", "rb") as written:
+            assert written.read() == row["content"]
+
+
+def test_object_store_paths():
+    for root in ("/data/x", "file:/data/x", "file:///data/x"):
+        assert sinks.object_store(root)[1] == "/data/x"
