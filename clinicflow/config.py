@@ -37,9 +37,8 @@ BILLABLE_EVENT = "AppointmentCreated"
 # row per block and is broadcast, which MAX_BLOCKS keeps small.
 ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 1 << 17
-# Files per micro-batch when a stream does not say otherwise: micro-batches
-# stay bounded, so a state function that sees a whole batch in one task (the
-# global metrics state) never receives an unbounded backlog.
+# Files per micro-batch when a stream does not say otherwise, so that a backlog
+# is committed in steps.
 MAX_FILES_PER_TRIGGER = 64
 # Largest small table (rows) that the operators broadcast explicitly when its
 # size is bounded by the time span or the block count rather than the data.

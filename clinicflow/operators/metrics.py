@@ -89,7 +89,12 @@ def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str]
     and the ``extra`` parsed columns (e.g. doctor_id).  One block-wise scan
     gives both running values.
     """
-    c = classify_events(messages).select(
+    return with_running_clock(classify_events(messages), stats, extra)
+
+
+def with_running_clock(classified: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
+    """``clocked_events`` from messages that ``classify_events`` has parsed."""
+    c = classified.select(
         "seq",
         ft.epoch_ms(F.col("clock")).alias("ms"),
         F.col("reason").isNull().alias("kept"),
@@ -257,21 +262,33 @@ def rate(window_count: Column, now: Column, window_start: Column) -> Column:
 
 
 def metrics_rows(
-    events: DataFrame, stats: EventStats, keys: Sequence[str] = (), checkpoint: bool = True
+    events: DataFrame,
+    stats: EventStats,
+    keys: Sequence[str] = (),
+    checkpoint: bool = True,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Metrics rows for kept events (keys, seq, now).
 
     Columns: keys, seq, total_events, window_start, window_end, window_count,
-    avg_per_hour.
+    avg_per_hour.  ``earlier`` holds the last metrics row of each key before
+    these events (keys, total_events, window_start, window_count): totals go on
+    from there, and so does the window that it leaves open.
     """
     keys = list(keys)
+    max_anchors = stats.max_anchors + (earlier is not None)
     if checkpoint:
         # The kept events feed the anchor search, the window assignment and the
         # totals; writing them once keeps the parse and clock scan from running
         # for each of those steps.
         events = config.cut_lineage(events)
-    anchors = anchor_chain(events, keys, stats.max_anchors, checkpoint, row_bound=stats.rows)
-    windowed = assign_windows(events, anchors, keys, stats.max_anchors)
+    if earlier is None:
+        anchors = anchor_chain(events, keys, max_anchors, checkpoint, row_bound=stats.rows)
+    else:
+        # The chain starts at the open window, so the next one opens where it ends.
+        opened = earlier.select(*keys, F.col("window_start").alias("now"))
+        anchors = anchor_chain(events.select(*keys, "now").unionByName(opened), keys, max_anchors, checkpoint)
+    windowed = assign_windows(events, anchors, keys, max_anchors)
     if keys or "total_events" not in windowed.columns:
         totals = prefix_scan(windowed.drop("total_events"), "seq", stats.blocks, keys,
                              counts={"total_events": F.lit(True)})
@@ -280,11 +297,21 @@ def metrics_rows(
     # A window's events are consecutive in seq order, so its count so far is
     # the running total minus the total before the window's first event.
     firsts = totals.groupBy(*keys, "window_start").agg(F.min("total_events").alias("first_total"))
+    count = F.col("total_events") - F.col("first_total") + F.lit(1)
+    total = F.col("total_events")
+    if earlier is not None:
+        before = earlier.select(
+            *keys,
+            F.col("total_events").alias("total_before"),
+            F.col("window_start").alias("open_start"),
+            F.col("window_count").alias("open_count"),
+        )
+        firsts = firsts.join(before, keys, "left") if keys else firsts.join(F.broadcast(before), how="left")
+        count += F.when(F.col("window_start") == F.col("open_start"), F.col("open_count")).otherwise(F.lit(0))
+        total += F.coalesce("total_before", F.lit(0))
     if not keys:
-        firsts = _small(firsts, stats.max_anchors)
-    counted = totals.join(firsts, [*keys, "window_start"]).withColumn(
-        "window_count", F.col("total_events") - F.col("first_total") + F.lit(1)
-    )
+        firsts = _small(firsts, max_anchors)
+    counted = totals.join(firsts, [*keys, "window_start"]).withColumns({"window_count": count, "total_events": total})
     return counted.select(
         *keys,
         "seq",

@@ -34,7 +34,7 @@ def booking_metrics_stream(spark: SparkSession, folder: str, max_files_per_trigg
     """Metrics of every kept event, computed by the streaming job."""
     out, ck = _run_dirs(spark, "booking-metrics")
     _await(sm.start_metrics_stream(spark, topic_glob(folder, "appointment_events"), out, ck, max_files_per_trigger))
-    return spark.read.parquet(f"{out}/metrics").select(*sm.METRIC_COLUMNS)
+    return sm.read_metrics(spark, out)
 
 
 def invoice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def event_fanout(spark: SparkSession, folder: str, max_files_per_trigger: int |
         )
     )
     _await(queries)
-    metrics = spark.read.parquet(f"{out}/metrics/metrics").agg(
+    metrics = sm.read_metrics(spark, f"{out}/metrics").agg(
         F.lit("metrics").alias("consumer"), F.count(F.lit(1)).alias("rows"), F.max("seq").alias("last_seq")
     )
     billing = sb.new_invoices(spark, f"{out}/billing").agg(
@@ -91,10 +91,10 @@ def event_fanout(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def doctor_metrics_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-doctor metrics of every kept event, computed by the chained streams."""
+    """Per-doctor metrics of every kept event, computed by the streaming job."""
     out, ck = _run_dirs(spark, "doctor-metrics")
     for q in sm.start_doctor_metrics_stream(
         spark, topic_glob(folder, "appointment_events"), out, ck, max_files_per_trigger
     ):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/doctor_metrics").select(*sm.DOCTOR_COLUMNS)
+    return sm.read_doctor_metrics(spark, out)

@@ -57,22 +57,27 @@ def write_batch(
     batch_id: int,
     outputs: Callable[[], dict[str, DataFrame]],
     counted: str | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> bool:
     """Write the outputs of one micro-batch once; returns False when skipped.
 
     ``outputs`` builds the DataFrames to write (called only when the batch is
     not committed yet).  ``counted`` names the output whose row count goes
-    into the commit row.
+    into the commit row.  ``publish`` is called with that output, read back,
+    just before the commit: a batch that fails there is published again.
     """
     if is_committed(spark, root, batch_id):
         return False
     attempt = uuid.uuid4().hex
-    n = 0
+    n, written = 0, None
     for name, df in outputs().items():
         path = f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
         df.write.mode("errorifexists").parquet(path)
         if name == counted:
-            n = spark.read.parquet(path).count()
+            written = spark.read.parquet(path)
+            n = written.count()
+    if publish is not None and written is not None:
+        publish(written)
     spark.createDataFrame([(batch_id, attempt, n)], COMMITS).write.mode("append").parquet(f"{root}/_commits")
     return True
 
@@ -86,3 +91,11 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: StructType
     )
     done = commits(spark, root).select("batch_id", "attempt")
     return data.join(done, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
+def read_previous(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows of output ``name`` from the last committed batch before ``batch_id``; none before the first."""
+    last = commits(spark, root).where(F.col("batch_id") < F.lit(batch_id)).orderBy(F.desc("batch_id")).first()
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={last['batch_id']}/attempt={last['attempt']}")

@@ -1,45 +1,47 @@
-"""The live booking metrics job as a Structured Streaming query.
-
-Messages are parsed in parallel; only ``(seq, ms, kept)`` reaches the state
-function, which keeps the running total, the window anchor and count, and the
-largest clock seen so far.  The metrics semantics have one global state (every
-event advances the same total and window), so the state function runs as one
-group per micro-batch; the micro-batch size is bounded with
-``max_files_per_trigger``.  Rows of a micro-batch arrive unordered and in
-several Arrow chunks, so they are gathered and sorted by seq first.  Readers
-take at most ``config.MAX_FILES_PER_TRIGGER`` files per micro-batch unless
-told otherwise, so that batch is always bounded.
+"""The live booking metrics jobs as Structured Streaming queries.
+
+Every event advances the same running total and window, so the metrics of a
+micro-batch go on from those of the one before.  Each micro-batch runs the
+distributed operators of ``clinicflow.operators.metrics`` over its messages;
+what it takes from earlier ones is small: the largest clock so far, and the
+last metrics row (of each doctor, for the metrics per doctor), which holds the
+total and the open window.  No task sees a whole micro-batch, whatever its size.
+
+Metrics, rejects and the carried rows are committed together (see
+``clinicflow.streaming.commits``), so a restart or a replayed micro-batch
+neither loses nor repeats anything.
 
 A watermark of five seconds (the declared disorder of the topic) is set on
-the clock, but the state has no event-time timeout, so late rows are never
-dropped: a late row counts at the largest clock seen so far.
+the clock and shows in the query's progress.  It drops nothing: a late row
+counts at the largest clock seen so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from clinicflow import config
-from clinicflow.functions import times as ft
+from clinicflow.operators import metrics as me
 from clinicflow.operators.events import classify_events
-from clinicflow.operators.metrics import message_text
-from clinicflow.session import ship_package
-from clinicflow.sources.tables import EVENT_MESSAGES
-from clinicflow.streaming.commits import read_or_empty
-
-STATE_SCHEMA = "total long, window_start long, window_count long, max_ms long"
-OUT_SCHEMA = (
-    "seq long, total_events long, window_start long, window_end long, window_count long, avg_per_hour double"
-)
+from clinicflow.sources.tables import EVENT_MESSAGES, spread
+from clinicflow.streaming import commits as cm
+
 METRIC_COLUMNS = ["seq", "total_events", "window_start", "window_end", "window_count", "avg_per_hour"]
+DOCTOR_COLUMNS = ["seq", "doctor_id", *METRIC_COLUMNS[1:]]
+_TYPES = {"doctor_id": StringType(), "avg_per_hour": DoubleType()}
+_CLOCK = StructType([StructField("max_ms", LongType())])
+
+
+def _schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(c, _TYPES.get(c, LongType())) for c in columns])
 
 
 def advance_metrics(
@@ -49,7 +51,9 @@ def advance_metrics(
     kept: np.ndarray,
     hour_ms: int = config.HOUR_MS,
 ) -> tuple[pd.DataFrame, tuple[int, int, int, int | None]]:
-    """Apply one chunk of messages (sorted by seq) to the metrics state.
+    """Apply one chunk of messages (sorted by seq) to the metrics state, one window after the other.
+
+    The plain definition of what the streams compute, for chunks that fit in memory.
 
     ``state`` is ``(total, window_start, window_count, max_ms)``; a window
     count of 0 means no window is open yet.  Returns the metrics rows of the
@@ -89,58 +93,39 @@ def advance_metrics(
     return out, (total + n, ws, wc, new_mx)
 
 
-def _state_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    current = state.get if state.exists else (0, 0, 0, None)
-    current = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in current)
-    total, ws, wc, mx = current
-    out, nxt = advance_metrics(
-        (int(total or 0), int(ws or 0), int(wc or 0), None if mx is None else int(mx)),
-        pdf["seq"].to_numpy(),
-        pdf["ms"].to_numpy(),
-        pdf["kept"].to_numpy(dtype=bool),
-    )
-    state.update(nxt)
-    yield out
-
-
-def metrics_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Streaming metrics rows (with their message text) and rejected messages."""
-    ship_package(messages.sparkSession)
-    # Topics often have few partitions (the booking topic has one); parsing is
-    # spread over all cores before the rows meet in the state function.
-    parallel = messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
-    classified = classify_events(parallel.withWatermark("clock", f"{config.WATERMARK_MS // 1000} seconds"))
-    rejects = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
-    narrow = classified.select(
-        F.lit(0).alias("key"),
-        "seq",
-        ft.epoch_ms(F.col("clock")).alias("ms"),
-        F.col("reason").isNull().alias("kept"),
-    )
-    rows = narrow.groupBy("key").applyInPandasWithState(
-        _state_function, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    with_text = rows.select(*METRIC_COLUMNS, message_text().alias("value"))
-    return with_text, rejects
-
+def metrics_batch(
+    batch: DataFrame, clock: DataFrame, earlier: DataFrame, keys: Sequence[str] = (), held: list[DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The outputs of one micro-batch: metrics, rejects, and what the next one goes on from.
 
-@contextmanager
-def single_state_partition(spark: SparkSession):
-    """Start a query whose state has one key with one state partition.
-
-    A streaming query copies the session settings when it starts and keeps
-    the number of state partitions in its checkpoint, so the setting applies
-    to that query only, also after restarts.  One global key needs one state
-    store instead of one per shuffle partition.
+    ``clock`` holds the largest clock of earlier micro-batches and ``earlier``
+    their last metrics row of each key.  The messages are parsed once; tables
+    kept for several outputs are appended to ``held`` so the caller can release
+    them.
     """
-    key = "spark.sql.shuffle.partitions"
-    prior = spark.conf.get(key)
-    spark.conf.set(key, "1")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, prior)
+    held = [] if held is None else held
+    spark = batch.sparkSession
+    reject = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classified = classify_events(spread(batch)).select("seq", "clock", reject.alias("value"), "reason", *keys).persist()
+    held.append(classified)
+    stats = me.event_stats(classified)
+    row = clock.first()
+    clocks = [ms for ms in (row and row["max_ms"], stats.max_ms) if ms is not None]
+    events = me.with_running_clock(classified, stats, keys)
+    if row and row["max_ms"] is not None:
+        before = row["max_ms"]
+        events = events.withColumn("now", F.greatest("now", F.lit(before)))
+        stats = replace(stats, min_ms=max(before, stats.min_ms or before), max_ms=max(clocks))
+    rows = me.metrics_rows(events, stats, keys, earlier=earlier).persist()
+    held.append(rows)
+    state = earlier.columns
+    last = earlier.unionByName(rows.select(*state)).groupBy(*keys).agg(F.max_by(F.struct(*state), "total_events").alias("last"))
+    return {
+        "metrics": rows,
+        "rejects": classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason"),
+        "last_rows": last.where(F.col("last").isNotNull()).select("last.*"),
+        "clock": spark.createDataFrame([(max(clocks, default=None),)], _CLOCK),
+    }
 
 
 def read_topic(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -165,15 +150,52 @@ def latest_position(spark: SparkSession, source: str, out_root: str) -> int:
     """
     path = f"{out_root}/_start"
     schema = "start_seq long"
-    row = read_or_empty(spark, path, schema).first()
+    row = cm.read_or_empty(spark, path, schema).first()
     if row is not None:
         return int(row["start_seq"])
-    row = read_or_empty(spark, source, EVENT_MESSAGES).agg(F.max("seq").alias("m")).first()
+    row = cm.read_or_empty(spark, source, EVENT_MESSAGES).agg(F.max("seq").alias("m")).first()
     start = int(row["m"]) if row and row["m"] is not None else -(1 << 62)
     spark.createDataFrame([(start,)], schema).write.mode("errorifexists").parquet(path)
     return start
 
 
+def _start(
+    src: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    name: str,
+    keys: Sequence[str],
+    available_now: bool,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Start one query that writes the metrics of ``keys`` to ``<out_root>/<name>``."""
+    carried = _schema([*keys, "total_events", "window_start", "window_count"])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        held: list[DataFrame] = []
+
+        def outputs() -> dict[str, DataFrame]:
+            clock = cm.read_previous(own, out_root, "clock", batch_id, _CLOCK)
+            if batch_id and clock.isEmpty():
+                raise ValueError(f"{out_root} does not hold the micro-batches before {batch_id} of {checkpoint}")
+            earlier = cm.read_previous(own, out_root, "last_rows", batch_id, carried)
+            found = metrics_batch(batch, clock, earlier, keys, held)
+            rows = found.pop("metrics")
+            return {name: rows if keys else rows.withColumn("value", me.message_text())} | found
+
+        try:
+            cm.write_batch(own, out_root, batch_id, outputs, counted=name, publish=publish)
+        finally:
+            for df in held:
+                df.unpersist()
+
+    src = src.withWatermark("clock", f"{config.WATERMARK_MS // 1000} seconds")
+    w = src.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
 def start_metrics_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -185,76 +207,33 @@ def start_metrics_stream(
     from_latest: bool = False,
     message_sink: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the metrics query and the reject quarantine over the event topic.
+    """Start the metrics query over the event topic.
 
     Metrics rows with their message text go to ``<out_root>/metrics`` and
-    rejected messages to ``<out_root>/rejects``; both are file sinks with
-    their own checkpoints, so a restart resumes without loss or repeats.
+    rejected messages to ``<out_root>/rejects``; ``read_metrics`` reads the
+    committed rows, and a restart resumes without loss or repeats.
     ``start_after_seq`` skips messages at or before a starting position;
     ``from_latest`` sets it to the newest message present in the folder at the
     first start (a Kafka stream says ``startingOffsets=latest`` instead).
     ``message_sink`` (Kafka writer options, e.g. ``kafka.bootstrap.servers``
-    and ``topic``) adds a third query that publishes the message text of each
-    row to a topic, with its own checkpoint.
+    and ``topic``) also publishes the message text of each row to a topic, at
+    least once.
     """
     if from_latest:
         start_after_seq = latest_position(spark, source, out_root)
     src = read_topic(spark, source, max_files_per_trigger)
     if start_after_seq is not None:
         src = src.where(F.col("seq") > F.lit(start_after_seq))
-    rows, rejects = metrics_stream(src)
-    queries = []
-    for name, df in (("metrics", rows), ("rejects", rejects)):
-        w = df.writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", f"{checkpoint_root}/{name}"
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-        with single_state_partition(spark):
-            queries.append(w.start(f"{out_root}/{name}"))
-    if message_sink:
-        w = rows.select("value").writeStream.format("kafka").outputMode("append").options(**message_sink).option(
-            "checkpointLocation", f"{checkpoint_root}/messages"
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-        queries.append(w.start())
-    return queries
-
-
-CLOCK_STATE_SCHEMA = "max_ms long"
-CLOCKED_SCHEMA = "seq long, now long, doctor_id string"
-DOCTOR_OUT_SCHEMA = (
-    "seq long, doctor_id string, total_events long, window_start long, window_end long, "
-    "window_count long, avg_per_hour double"
-)
-DOCTOR_COLUMNS = ["seq", "doctor_id", "total_events", "window_start", "window_end", "window_count", "avg_per_hour"]
-
-
-def _clock_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running largest clock over all messages; emits it for the kept ones."""
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    prior = state.get[0] if state.exists else None
-    now = np.maximum.accumulate(pdf["ms"].to_numpy(dtype=np.int64))
-    if prior is not None and len(now):
-        now = np.maximum(now, int(prior))
-    if len(now):
-        state.update((int(now[-1]),))
-    kept = pdf["kept"].to_numpy(dtype=bool)
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy()[kept], "now": now[kept], "doctor_id": pdf["doctor_id"].to_numpy()[kept]})
-
-
-def _doctor_function(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One doctor's totals and windows, from rows that already carry ``now``."""
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    total, ws, wc, mx = state.get if state.exists else (0, 0, 0, None)
-    out, nxt = advance_metrics(
-        (int(total), int(ws), int(wc), None if mx is None else int(mx)),
-        pdf["seq"].to_numpy(),
-        pdf["now"].to_numpy(),
-        np.ones(len(pdf), dtype=bool),
-    )
-    state.update(nxt)
-    out.insert(1, "doctor_id", key[0])
-    yield out
+
+    def publish(rows: DataFrame) -> None:
+        rows.select("value").write.format("kafka").options(**message_sink).save()
+
+    return [_start(src, out_root, f"{checkpoint_root}/metrics", "metrics", (), available_now, publish if message_sink else None)]
+
+
+def read_metrics(spark: SparkSession, out_root: str) -> DataFrame:
+    """Metrics rows of committed micro-batches."""
+    return cm.read_committed(spark, out_root, "metrics", _schema(METRIC_COLUMNS))
 
 
 def start_doctor_metrics_stream(
@@ -265,41 +244,15 @@ def start_doctor_metrics_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the per-doctor metrics as two chained streaming queries.
-
-    The first keeps only the running largest clock (one small state) and
-    writes ``(seq, now, doctor_id)`` of kept events to ``<out_root>/clocked``;
-    the second reads those files as a stream and keeps one window state per
-    doctor, so doctors advance in parallel.  Results go to
-    ``<out_root>/doctor_metrics``.  With ``available_now`` the queries run one
-    after the other; with a processing-time trigger they run side by side.
+    """Start the per-doctor metrics query, which writes ``<out_root>/doctor_metrics``.
+
+    The running clock is that of all messages; each doctor has a total and
+    windows of their own.  ``read_doctor_metrics`` reads the committed rows.
     """
-    ship_package(spark)
     src = read_topic(spark, source, max_files_per_trigger)
-    classified = classify_events(src.repartition(spark.sparkContext.defaultParallelism))
-    narrow = classified.select(
-        F.lit(0).alias("key"), "seq", ft.epoch_ms(F.col("clock")).alias("ms"),
-        F.col("reason").isNull().alias("kept"), "doctor_id",
-    )
-    clocked = narrow.groupBy("key").applyInPandasWithState(
-        _clock_function, CLOCKED_SCHEMA, CLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return [_start(src, out_root, f"{checkpoint_root}/doctor_metrics", "doctor_metrics", ("doctor_id",), available_now)]
 
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
 
-    with single_state_partition(spark):
-        first = trigger(clocked.writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", f"{checkpoint_root}/clocked")).start(f"{out_root}/clocked")
-    if available_now:
-        first.awaitTermination()
-    limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
-    rows = spark.readStream.schema(CLOCKED_SCHEMA).option("maxFilesPerTrigger", str(limit)).parquet(
-        f"{out_root}/clocked"
-    )
-    per_doctor = rows.groupBy("doctor_id").applyInPandasWithState(
-        _doctor_function, DOCTOR_OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    second = trigger(per_doctor.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", f"{checkpoint_root}/doctor_metrics")).start(f"{out_root}/doctor_metrics")
-    return [first, second]
+def read_doctor_metrics(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per-doctor metrics rows of committed micro-batches."""
+    return cm.read_committed(spark, out_root, "doctor_metrics", _schema(DOCTOR_COLUMNS))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clinicflow.operators import dashboard as da
@@ -63,6 +64,33 @@ def test_stream_resumes_without_loss_or_repeat(spark, data_dir, scratch):
     assert compare(_rows(got, METRIC_COLS), _rows(me.booking_metrics(msgs), METRIC_COLS)) is None
 
 
+def test_no_task_sees_a_whole_micro_batch(spark, scratch, monkeypatch):
+    """A micro-batch of many blocks goes on from the one before, and no group takes all its rows."""
+    valid = '{"event":"AppointmentCreated","appointmentId":1,"patientId":"p","doctorId":"7","time":"t"}'
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    steps = [0, 30, 61, 50, 121, 122, 182, 500, 499, 560, 561, 562]  # minutes
+    rows = [(i, t0 + dt.timedelta(minutes=m), "not json" if i == 7 else valid) for i, m in enumerate(steps)]
+    df = spark.createDataFrame(rows, "seq long, clock timestamp, value string")
+    write_parts(df, f"{scratch}/topic", [(-1, 3), (3, 7), (7, 11)])
+    widest, stats = [], me.event_stats
+    monkeypatch.setattr(me, "event_stats", lambda messages: stats(messages, rows_per_block=1))
+    scan = me.prefix_scan
+
+    def watched(df, order_col, blocks, *rest, **options):
+        widest.append(blocks.width)
+        return scan(df, order_col, blocks, *rest, **options)
+
+    monkeypatch.setattr(me, "prefix_scan", watched)
+    for q in sm.start_metrics_stream(spark, f"{scratch}/topic/*", f"{scratch}/out", f"{scratch}/ck",
+                                     max_files_per_trigger=1):
+        q.awaitTermination()
+    assert widest == [1, 1, 1]
+    ms = [int(r[1].timestamp() * 1000) for r in rows]
+    want, _ = sm.advance_metrics((0, 0, 0, None), np.arange(len(rows)), np.array(ms), np.array([r[2] == valid for r in rows]))
+    got = _rows(sm.read_metrics(spark, f"{scratch}/out"), METRIC_COLS)
+    assert compare(got, list(want[METRIC_COLS].itertuples(index=False, name=None))) is None
+
+
 def test_late_row_in_later_batch_counts(spark, scratch):
     valid = '{"event":"AppointmentCreated","appointmentId":1,"patientId":"p","doctorId":"7","time":"t"}'
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
