@@ -3,8 +3,9 @@
 Strong patterns (assigned passwords and tokens, access keys, long hex numbers)
 are reported wherever they occur.  Random-looking strings, named accounts and
 endpoints are common in clean texts, so they are reported only when they
-complete a credential: an access identifier and a secret within ``SCOPE``
-characters, and endpoints within the same distance of such a secret.
+complete a credential: an access identifier and a secret with at most ``SCOPE``
+characters between them, and endpoints as near to such a secret.  Random-looking
+strings on neighbouring lines, such as those of a private key, are one secret.
 
 All steps are Spark SQL functions and joins.  The parts are found in one pass
 over the texts; only their positions are joined.
@@ -28,6 +29,9 @@ HEX = r"[0-9a-f]{24,}"
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 # Weak parts.
 WEAK_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}={0,2}"
+_BREAK = r"(?:\\[nr]|\s)"  # white space, or a line break written as an escape
+KEY_END = rf"(?:{_BREAK}{{1,9}}[A-Za-z0-9+/]+={{0,2}}(?={_BREAK}{{0,9}}-----END))?"  # the short last line of a key
+BETWEEN_LINES = r"""^(?:\\[nr]|[\s\\"'+]){1,40}$"""
 ACCOUNT = r"""(?i:access_?key_?id|client_?id|account|username|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""(?i:https?|s3|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
 
@@ -35,10 +39,11 @@ KINDS = ("assign", "access", "hex", "secret", "account", "endpoint")
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, good: Column | None = None) -> Column:
+def _spans(text: Column, pattern: str, kind: str, good: Column | None = None, between: str | None = None) -> Column:
     """Start, kind and end of all matches, in code points, end exclusive.
 
-    The texts between the matches give their positions.
+    The texts between the matches give their positions.  Matches with a text
+    like ``between`` between them become one span.
     """
     number = F.lit(KINDS.index(kind))
 
@@ -46,7 +51,13 @@ def _spans(text: Column, pattern: str, kind: str, good: Column | None = None) ->
         start = done["end"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["match"])
         span = F.struct(start.alias("start"), number.alias("kind"), end.alias("end"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(done["spans"], F.array(span))
+        if between is not None:
+            n = F.size(done["spans"])
+            longer = F.struct(F.get(done["spans"], n - 1)["start"].alias("start"), number.alias("kind"), end.alias("end"))
+            joined = F.concat(F.slice(done["spans"], F.lit(1), F.greatest(n - 1, F.lit(0))), F.array(longer))
+            spans = F.when((n > 0) & pair["gap"].rlike(between), joined).otherwise(spans)
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
@@ -72,23 +83,28 @@ def _assigned(text: Column) -> Column:
 def _linked(parts: DataFrame) -> DataFrame:
     """Weak parts that complete a credential, by ``content``.
 
-    An interval join: positions are dealt to cells of SCOPE characters, and a
-    part meets those of its own and both neighbouring cells.
+    An interval join: parts are dealt to the cells of SCOPE characters that they
+    touch, and a part meets those of its own and both neighbouring cells, each
+    in the first cell that they share.
     """
     one = parts.select("content", F.explode("parts").alias("part"))
-    one = one.select("content", "part", F.floor(F.col("part.start") / SCOPE).alias("cell"))
+
+    def cell(position: str) -> Column:
+        return F.floor(F.col(position) / SCOPE)
 
     def of(*kinds: str) -> DataFrame:
         return one.where(F.col("part.kind").isin([KINDS.index(kind) for kind in kinds]))
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        spread = right.withColumn("cell", F.explode(F.array(*(F.col("cell") + d for d in (-1, 0, 1))))).withColumnRenamed("part", "other")
-        apart = F.abs(F.col("part.start") - F.col("other.start")) <= SCOPE
-        return left.join(spread, ["content", "cell"]).where(apart)
+        own = left.withColumn("cell", F.explode(F.sequence(cell("part.start"), cell("part.end"))))
+        spread = right.withColumn("cell", F.explode(F.sequence(cell("part.start") - 1, cell("part.end") + 1))).withColumnRenamed("part", "other")
+        gap = F.greatest("part.start", "other.start") - F.least("part.end", "other.end")
+        first = F.greatest(cell("part.start"), cell("other.start") - 1)
+        return own.join(spread, ["content", "cell"]).where((gap <= SCOPE) & (F.col("cell") == first))
 
-    pairs = near(of("secret", "assign", "hex"), of("access", "account")).select("content", "cell", "part", "other")
+    pairs = near(of("secret", "assign", "hex"), of("access", "account")).select("content", "part", "other")
     pairs = stored(pairs.distinct(), "credentials")
-    ends = near(of("endpoint"), pairs.select("content", "cell", "part").distinct()).select("content", "part")
+    ends = near(of("endpoint"), pairs.select("content", "part").distinct()).select("content", "part")
     found = pairs.select("content", F.explode(F.array("part", "other")).alias("part")).union(ends)
     return found.where(F.col("part.kind") >= KINDS.index("secret")).groupBy("content").agg(F.collect_set("part").alias("linked"))
 
@@ -105,7 +121,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     rows = docs.select(F.col(id).alias("id"), own.alias("text"))
     own = F.col("text")
     strong = F.concat(_assigned(own), _spans(own, ACCESS, "access", F.lit(MIN_ACCESS)), _spans(own, HEX, "hex"))
-    weak = F.concat(_spans(own, WEAK_SECRET, "secret"), _spans(own, ACCOUNT, "account"), _spans(own, ENDPOINT, "endpoint"))
+    weak = F.concat(_spans(own, WEAK_SECRET + KEY_END, "secret", between=BETWEEN_LINES), _spans(own, ACCOUNT, "account"), _spans(own, ENDPOINT, "endpoint"))
     parts = stored(rows.select("id", F.md5("text").alias("content"), strong.alias("strong"), weak.alias("weak")), "credentials")
     some = parts.where(F.size("weak") > 0).select("content", F.concat("strong", "weak").alias("parts")).distinct()
     # Written out first, so that Spark can split the join where many texts are equal.
