@@ -120,7 +120,14 @@ def text_to_long(s: Column) -> Column:
     """Numeric text to a long, truncating fractions; NULL when not numeric."""
     t = F.regexp_replace(s, r"^\s+|\s+$", "")
     numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.when(numeric, F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,9)").try_cast("bigint")))
+    # The digits before the point, once the exponent has moved it.
+    whole, fraction = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), F.regexp_extract(t, r"\.([0-9]*)", 1)
+    digits = F.concat(whole, fraction)
+    exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    places = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("bigint"))
+    places = F.least(places, F.length(digits) + 20).cast("int")
+    moved = F.when(places > 0, F.rpad(F.substring(digits, F.lit(1), places), places, F.lit("0"))).otherwise("0")
+    return F.when(numeric, F.concat(F.regexp_extract(t, "^-?", 0), moved).try_cast("bigint"))
 
 
 def jackson_long(v: Column) -> Column:

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from clinicflow.functions import json as fj
 from clinicflow.functions import numbers as fn
 from clinicflow.functions import times as ft
 from clinicflow.operators import events as ev
@@ -125,3 +126,10 @@ def test_analytics_figures_text(spark):
     metrics = spark.createDataFrame([(1, 1234567, 0.25), (2, -1234, 0.15), (3, None, None)], "seq BIGINT, total_events_created BIGINT, avg_appointments_per_hour DOUBLE")
     got = [tuple(r) for r in analytics_figures_text(metrics).orderBy("seq").collect()]
     assert got == [(1, "1,234,567", "0.3"), (2, "-1,234", "0.1"), (3, "0", "0.0")]
+
+
+def test_numeric_text_is_truncated_exactly(spark):
+    cases = {"5.9999999999": 5, "-5.9999999999": -5, "59999999999e-10": 5, ".5": 0, "1.25e2": 125, "+7": 7, "7.": 7, "1e30": None,
+             "9223372036854775807.9": 9223372036854775807, "-0.1": 0, "0e99": 0, "12x": None}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert {r.text: r.n for r in rows.select("text", fj.text_to_long(F.col("text")).alias("n")).collect()} == cases
