@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.components import connected_components
 from clinicflow.llm.storage import stored
-from clinicflow.llm.text_columns import lower_ascii
+from clinicflow.llm.text_columns import let, lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
 
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*([^"'\s>]+)"""
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _ORIGIN = r"(?s)^(.*?://[^/?#]*)"
 
 
@@ -43,14 +44,37 @@ def usual_spelling(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), "/+$", ""), query))
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Edges ``url`` - ``target`` to the addresses that pages name as their own."""
+def resolve(target: Column, base: Column) -> Column:
+    """``target`` as a full address, seen from the address ``base``; null where there is none.
+
+    Other schemes (``mailto:``) and places in the same page (``#top``) are no addresses.
+    """
+    origin = F.regexp_extract(base, _ORIGIN, 1)
+    own, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(url_path(base), r"(?s)^(.*/)", 1)
+    path = F.when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    parts = F.split(F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    whole = F.array_join(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit("")), step), "/")
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when((target == "") | target.startswith("#") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(origin, url_path(base), target))
+        .otherwise(F.concat(origin, whole, rest))
+    )
 
-    def absolute(target: Column) -> Column:
-        found = F.when(target != "", target)
-        return F.when(found.startswith("/"), F.concat(F.regexp_extract("url", _ORIGIN, 1), found)).otherwise(found)
 
-    targets = F.array(usual_spelling(F.col("url")), absolute(F.regexp_extract("html", _CANONICAL, 1)), absolute(F.regexp_extract("html", _REFRESH, 1)))
+def page_links(pages: DataFrame) -> DataFrame:
+    """Edges ``url`` - ``target`` to the addresses that pages name as their own."""
+    named = F.array(*(F.regexp_extract("html", tag, 1) for tag in (_CANONICAL, _REFRESH)))
+    base = F.coalesce(resolve(F.regexp_extract("html", _BASE, 1), F.col("url")), F.col("url"))
+    full = let(base, lambda at: F.transform(F.filter(named, lambda target: target != ""), lambda target: resolve(target, at)))
+    targets = F.concat(F.array(usual_spelling(F.col("url"))), F.coalesce(full, F.array().cast("array<string>")))
     links = pages.select("url", F.explode(targets).alias("target"))
     return links.where("url IS NOT NULL AND target IS NOT NULL AND target <> ''")
 
