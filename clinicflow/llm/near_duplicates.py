@@ -93,8 +93,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch = registers(shingles)
             own = mix(sketch.view(np.uint64)[:, 0] ^ _SEEDS)
             bands.append(own[(sketch != _EMPTY).any(axis=1)].view(np.int64))
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "bands"])
+        columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "n_shingles", "set_id", "bands"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,21 +157,28 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Two documents are linked when 100 * common >= 75 * united shingles;
     ``component_id`` is the smallest id that links reach.  Null and empty texts
     are linked with nothing and kept.  Rows that repeat an id are compared by
-    their own texts, and the id stands for all of them.
+    their own texts, and the id stands for all of them.  Rows without an id are
+    compared too; a group without any id has a null ``component_id``, and all
+    its rows are kept.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    schema = source.select("id").schema.add("n_shingles", "long").add("set_id", "binary").add("bands", ArrayType(LongType()))
+    own = F.col(text).cast("string")
+    # Where there is no id, a hash of the text finds the row again.
+    source = docs.select(F.col(id).alias("id"), own.alias("text"), F.when(F.col(id).isNull(), F.md5(own)).alias("text_hash"))
+    schema = source.select("id", "text_hash").schema.add("n_shingles", "long").add("set_id", "binary").add("bands", ArrayType(LongType()))
     sketches = stored(source.mapInArrow(_sketched, schema), "near-duplicates")
 
-    classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
+    classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.when(F.min("id").isNull(), F.min("text_hash")).alias("text_hash"), F.min("bands").alias("bands")
+    )
     classes = stored(classes, "near-duplicates")
     banded = classes.select("set_id", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub"), "near-duplicates")
     clusters = connected_components(banded.join(shared, "band").where("set_id <> hub"), "set_id", "hub")
 
-    members = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).join(classes.select("id", "set_id"), "set_id")
-    texts = source.join(members, "id").select("text", "set_id", "cluster")
+    members = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).join(classes.select("id", "text_hash", "set_id"), "set_id")
+    same = source["id"].eqNullSafe(members["id"]) & source["text_hash"].eqNullSafe(members["text_hash"])
+    texts = source.join(members, same).select("text", "set_id", "cluster")
     with_sets = texts.mapInArrow(_with_sets, "set_id binary, cluster binary, shingles binary")
     with_sets = stored(with_sets.dropDuplicates(["set_id"]), "near-duplicates")
     links = _in_blocks(with_sets).groupBy("cluster", "i", "j").applyInPandas(similar_links, "a binary, b binary")
