@@ -12,10 +12,12 @@ from clinicflow.llm.archives import read_archives, write_archives
 from clinicflow.llm.contamination import with_contamination
 from clinicflow.llm.credentials import find_secrets
 from clinicflow.llm.language import train, with_language
+from clinicflow.llm.licenses import with_licenses
 from clinicflow.llm.near_duplicates import near_duplicates
 from clinicflow.llm.piece_encoding import with_pieces
 from clinicflow.llm.repetition import with_repetition
 from clinicflow.llm.sharding import shard_of, with_slots
+from clinicflow.llm.source_divergence import source_divergence
 from clinicflow.llm.text_columns import hex_digest
 from clinicflow.llm.url_filters import ALLOW, BLOCK, judge_pages
 
@@ -106,3 +108,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judge_pages(_read(spark, folder, "pages"), URL_RULES)
+
+
+def document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the word use of the sources of each language is, and their marking terms."""
+    return source_divergence(_read(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in each document, and where the notices stand."""
+    found = with_licenses(_read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
