@@ -8,7 +8,8 @@ share of terms that it lacks too, and what those add is worked out per source,
 not per term.
 
 The index is cut into blocks of whole terms.  One task sums up one block, and
-Spark adds the blocks.
+Spark adds the blocks.  A block gives a row for every two sources, so it has at
+least that many postings.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ MIN_DOCS = 30  # of its language that hold a term
 SCALE = 1_000_000_000  # shares are whole numbers of this part of one
 PRIOR = 5  # added to every count
 TOP_TERMS = 50
-BLOCK_POSTINGS = 1 << 20
+BLOCK_POSTINGS = 1 << 14
 
 # Letters a-z and all characters beyond ASCII, in UTF-8.
 _TERM = rb"[a-z\x80-\xFF]+"
@@ -74,7 +75,9 @@ def block_sums(postings: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
 
 def _distances(index: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` and ``value`` for every two sources of a language."""
-    sizes = index.groupBy("lang").agg(F.ceil(F.sum(F.size("postings")) / BLOCK_POSTINGS).alias("blocks"))
+    pairs = groups.groupBy("lang").agg((F.count("*") * F.count("*")).alias("pairs"))
+    sizes = index.groupBy("lang").agg(F.sum(F.size("postings")).alias("postings")).join(pairs, "lang")
+    sizes = sizes.select("lang", F.ceil(F.col("postings") / F.greatest("pairs", F.lit(BLOCK_POSTINGS))).alias("blocks"))
     block = F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block")
     postings = index.join(sizes, "lang").select("lang", block, "term", F.explode("postings").alias("own"))
     shares = groups.select("lang", "source", "number", "total", "terms")
