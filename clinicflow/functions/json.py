@@ -152,12 +152,9 @@ def js_number_text(v: Column) -> Column:
     raw = v.cast("string")
     dec = F.regexp_replace(F.regexp_replace(raw, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     d = F.try_variant_get(v, "$", "double")
-    small = F.rtrim(F.format_string("%.30f", d), F.lit("0"))
-    flt = (
-        F.when(d == F.rint(d), F.format_string("%.0f", d))
-        .when(F.abs(d) < F.lit(1e-3), F.regexp_replace(small, r"\.$", ""))
-        .otherwise(d.cast("string"))
-    )
+    # Formatting appends zeros to the shortest digits; doubles reach down to 324 decimals.
+    fraction = F.when(F.abs(d) < F.lit(1e-10), F.format_string("%.345f", d)).otherwise(F.format_string("%.30f", d))
+    flt = F.when(d == F.rint(d), F.format_string("%.0f", d)).otherwise(F.rtrim(fraction, F.lit("0")))
     return F.when(_is_decimal(v), dec).when(_is_float(v), flt).otherwise(raw)
 
 

@@ -60,13 +60,19 @@ def new_appointments(
     """Accepted booking requests as new appointment rows.
 
     Ids continue after the largest stored id, dense in seq order.  Columns:
-    seq, id, patient_id, doctor_id, time, and the request's raw time text.
+    seq, clock, id, patient_id, doctor_id, time, and the request's raw time text.
     """
+    return numbered_bookings(requests, _max_id(appointments), blocks)
+
+
+def numbered_bookings(requests: DataFrame, last_id: int, blocks: Blocks | None = None) -> DataFrame:
+    """``new_appointments`` after ``last_id``, with the clock of each request."""
     accepted = booking_outcomes(requests).where(F.col("reason").isNull())
     blocks = blocks or plan_blocks(requests, "seq")
-    numbered = serial_ids(accepted, "seq", blocks, _max_id(appointments))
+    numbered = serial_ids(accepted, "seq", blocks, last_id)
     return numbered.select(
         "seq",
+        "clock",
         "id",
         F.col("patientId").alias("patient_id"),
         F.col("doctorId").alias("doctor_id"),
@@ -83,8 +89,8 @@ def book_appointments(appointments: DataFrame, requests: DataFrame, blocks: Bloc
     )
 
 
-def booking_event_messages(new: DataFrame) -> DataFrame:
-    """The AppointmentCreated message of each new appointment.
+def booking_event_messages(new: DataFrame, *extra: str) -> DataFrame:
+    """The AppointmentCreated message of each new appointment, with ``extra`` columns.
 
     ``new`` comes from ``new_appointments``.  Null request fields are written
     as JSON null; time is the request text exactly as sent.
@@ -97,7 +103,7 @@ def booking_event_messages(new: DataFrame) -> DataFrame:
         F.col("time_text").alias("time"),
     )
     value = F.to_json(body, {"ignoreNullFields": "false"})
-    return new.select("seq", F.col("id").alias("appointment_id"), value.alias("value"))
+    return new.select("seq", F.col("id").alias("appointment_id"), value.alias("value"), *extra)
 
 
 def list_appointments(appointments: DataFrame) -> DataFrame:

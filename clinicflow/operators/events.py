@@ -103,12 +103,19 @@ def billing_fields(messages: DataFrame) -> DataFrame:
     NULL when missing or JSON null), plus id_text and patient_text as a
     template literal renders them.  The text is parsed once.
     """
+    return billing_intake(messages).where(~F.col("malformed")).drop("malformed")
+
+
+def billing_intake(messages: DataFrame) -> DataFrame:
+    """``billing_fields`` of the billable messages, and the malformed ones marked as such."""
     p = with_parsed(messages)
     j = F.col(_J)
-    return p.where(_billable(F.col("value"), j)).select(
+    malformed = F.coalesce(reject_reason(F.col("value"), j) == "malformed", F.lit(False))
+    return p.where(malformed | _billable(F.col("value"), j)).select(
         "seq",
         "clock",
         "value",
+        malformed.alias("malformed"),
         fj.js_text(j["appointmentId"]).alias("appointment_id"),
         fj.js_text(j["patientId"]).alias("patient_id"),
         fj.js_text(j["doctorId"]).alias("doctor_text"),
@@ -144,8 +151,8 @@ def derive_invoices(messages: DataFrame) -> DataFrame:
     return invoices_from_priced(priced_events(messages))
 
 
-def invoices_from_priced(p: DataFrame) -> DataFrame:
-    """Invoice rows of priced billable messages, refused rows dropped."""
+def invoices_from_priced(p: DataFrame, *extra: str) -> DataFrame:
+    """Invoice rows of priced billable messages with ``extra`` columns, refused rows dropped."""
     return p.where(F.col("appointment_id").isNotNull() & F.col("amount").isNotNull()).select(
         "seq",
         "appointment_id",
@@ -153,6 +160,7 @@ def invoices_from_priced(p: DataFrame) -> DataFrame:
         "amount",
         F.lit("PENDING").alias("status"),
         F.col("clock").alias("created_at"),
+        *extra,
     )
 
 

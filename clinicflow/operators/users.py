@@ -36,15 +36,16 @@ def _max_id(table: DataFrame) -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def register_users(users: DataFrame, requests: DataFrame, blocks: Blocks | None = None) -> DataFrame:
-    """The next users table: stored users plus accepted registrations.
-
-    New ids continue after the largest stored id, dense in seq order.
-    """
+def new_users(users: DataFrame, requests: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """Accepted registrations as user rows; ids continue after the largest stored one, dense in seq order."""
     accepted = accepted_registrations(users, requests)
     blocks = blocks or plan_blocks(requests, "seq")
-    new = serial_ids(accepted, "seq", blocks, _max_id(users))
-    return users.select("id", "email", "password_hash").unionByName(new.select("id", "email", "password_hash"))
+    return serial_ids(accepted, "seq", blocks, _max_id(users)).select("id", "email", "password_hash")
+
+
+def register_users(users: DataFrame, requests: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """The next users table: stored users plus accepted registrations."""
+    return users.select("id", "email", "password_hash").unionByName(new_users(users, requests, blocks))
 
 
 def registration_refusals(users: DataFrame, requests: DataFrame) -> DataFrame:

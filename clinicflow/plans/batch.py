@@ -24,7 +24,7 @@ from clinicflow.operators import metrics as me
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
 from clinicflow.plans import runners
-from clinicflow.sources.sinks import append_table, write_document_objects
+from clinicflow.sources.sinks import append_table, publish_messages, write_document_objects
 from clinicflow.sources.tables import read_optional, read_table
 
 
@@ -65,7 +65,10 @@ def hourly_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return me.metrics_messages(booking_metrics(spark, folder))
+    """Publish the message of every metrics row to a new topic folder; returns the messages on it."""
+    topic = f"{config.new_run_dir(spark, 'metrics-messages')}/topic"
+    publish_messages(me.metrics_messages(booking_metrics(spark, folder)), topic)
+    return spark.read.parquet(topic)
 
 
 def doctor_booking_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +113,7 @@ def store_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the latest document of each key as an object into a new folder; returns those documents."""
     rows = do.document_rows(_text(spark, folder, "appointment_events"))
     stored = write_document_objects(rows, f"{config.new_run_dir(spark, 'documents')}/objects")
-    return stored.select("key", "seq", "url", "text", "content")
+    return do.with_content(stored.select("key", "seq", "url", "text"))
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:

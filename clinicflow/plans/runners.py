@@ -38,7 +38,7 @@ def run_booking_job(
     new = config.cut_lineage(ap.new_appointments(current, requests))
     sinks.append_table(ap.booking_refusals(requests), rejects_path)
     sinks.append_table(new.select("id", "patient_id", "doctor_id", "time"), appointments_path)
-    messages = ap.booking_event_messages(new).join(requests.select("seq", "clock"), "seq")
+    messages = ap.booking_event_messages(new, "clock")
     sinks.publish_messages(messages, events_target, events_format, events_options)
     return new
 
@@ -61,7 +61,7 @@ def run_registration_job(spark: SparkSession, users_path: str, requests: DataFra
     """
     users = spark.read.parquet(users_path)
     refusals = config.cut_lineage(us.registration_refusals(users, requests))
-    new = config.cut_lineage(us.register_users(users, requests).join(users.select("id"), "id", "left_anti"))
+    new = config.cut_lineage(us.new_users(users, requests))
     sinks.append_table(refusals, rejects_path)
     sinks.append_table(new, users_path)
     return new

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from clinicflow import config
 from clinicflow.sources.tables import read_table, topic_glob
 from clinicflow.streaming import billing as sb
+from clinicflow.streaming import bookings as so
 from clinicflow.streaming import logs as sl
 from clinicflow.streaming import metrics as sm
 from clinicflow.streaming import portal as sp
 
+# Files per micro-batch where all files that have arrived are to be read at once.
+WHOLE_TOPIC = (1 << 31) - 1
+
 
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     root = config.new_run_dir(spark, name)
@@ -49,6 +53,28 @@ def invoice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return sb.invoice_table(spark, out, invoices)
 
 
+def booking_chain(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Booking requests through the whole live chain: one row per accepted booking.
+
+    The booking job publishes to a topic that metrics and billing then read side
+    by side.  Each row has the new appointment's id, the metrics of its event,
+    and its invoice, which is null where billing refused the event.
+    """
+    out, ck = _run_dirs(spark, "booking-chain")
+    appointments, invoices = read_table(spark, folder, "appointments"), read_table(spark, folder, "invoices")
+    topic = f"{out}/topic"
+    _await([so.start_booking_stream(spark, topic_glob(folder, "booking_requests"), appointments, f"{out}/bookings", ck, topic, max_files_per_trigger)])
+    # A micro-batch of the booking job may have several files, which belong together.
+    events = f"{topic}/batch-*"
+    consumers = sm.start_metrics_stream(spark, events, f"{out}/metrics", ck, WHOLE_TOPIC)
+    consumers.append(sb.start_invoice_stream(spark, events, invoices, f"{out}/billing", ck, max_files_per_trigger=WHOLE_TOPIC))
+    _await(consumers)
+    booked = so.new_appointments(spark, f"{out}/bookings").select("seq", F.col("id").alias("appointment_id"))
+    metrics = sm.read_metrics(spark, f"{out}/metrics").select("seq", "total_events", "window_start", "window_count", "avg_per_hour")
+    billed = sb.new_invoices(spark, f"{out}/billing").select("seq", F.col("id").alias("invoice_id"), "amount")
+    return booked.join(metrics, "seq").join(billed, "seq", "left")
+
+
 def live_metrics_view(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The latest booking-analytics message of the portal feed, kept by a stream."""
     out, ck = _run_dirs(spark, "live-view")
@@ -57,12 +83,12 @@ def live_metrics_view(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def log_shaping(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shaped log lines written by day by the log stream, read back."""
+    """Shaped log lines written by day by the log stream, read back; it counts the old ones too."""
     out, ck = _run_dirs(spark, "logs")
     pods = read_table(spark, folder, "pods")
-    q = sl.start_log_stream(spark, topic_glob(folder, "log_lines"), pods, f"{out}/logs", ck, max_files_per_trigger)
+    q = sl.start_log_stream(spark, topic_glob(folder, "log_lines"), pods, out, ck, max_files_per_trigger)
     _await([q])
-    return sl.read_shaped(spark, f"{out}/logs")
+    return sl.read_shaped(spark, out)
 
 
 def event_fanout(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

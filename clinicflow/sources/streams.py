@@ -8,6 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clinicflow import config
+
+
+def read_stream(spark: SparkSession, source: str | DataFrame, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of rows of ``schema``: Parquet files, picked up as they arrive, or a stream as it is.
+
+    ``source`` is a folder or glob of files, or a streaming DataFrame with these columns.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(limit)).parquet(source)
 
 
 def kafka_options(
@@ -24,15 +38,15 @@ def kafka_options(
     ``starting_offsets`` is ``earliest`` for the billing consumer (it reads
     the topic from the beginning) and ``latest`` for the live metrics.  With a
     user name the connection uses SASL over TLS.  ``max_offsets_per_trigger``
-    bounds each micro-batch.
+    bounds each micro-batch.  Messages that the topic lost before they were read
+    stop the query, as totals would be wrong without them.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
     }
-    opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if username is not None:
         login = (
             "org.apache.kafka.common.security.plain.PlainLoginModule required "

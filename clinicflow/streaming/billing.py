@@ -1,7 +1,7 @@
 """The billing job as a Structured Streaming query.
 
 For each micro-batch of event messages: select the billable ones, price them,
-render their documents, and append the new invoices, whose ids continue after
+store their documents as objects, and append the new invoices, whose ids continue after
 the largest id of the invoice table at the first start, dense in seq order.
 Outputs of a batch are written once (see ``clinicflow.streaming.commits``), so
 a restart or a replayed batch never adds a row twice or changes given ids.
@@ -15,62 +15,41 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clinicflow import config
-from clinicflow.functions.numbering import plan_blocks, running_count
+from clinicflow.functions.numbering import plan_blocks, serial_ids
 from clinicflow.operators import documents as do
 from clinicflow.operators import events as ev
-from clinicflow.sources.tables import DOCUMENTS, INVOICES, spread
+from clinicflow.sources.sinks import write_document_objects
+from clinicflow.sources.tables import INVOICES, spread
 from clinicflow.streaming import commits as cm
 from clinicflow.streaming.metrics import read_topic
 
 NEW_INVOICES = StructType(list(INVOICES.fields) + [StructField("seq", LongType())])
+STORED = StructType([StructField(c, LongType() if c == "seq" else StringType()) for c in ("key", "seq", "url", "text", "path")])
 REJECTS = StructType(
     [StructField("seq", LongType()), StructField("value", StringType()), StructField("reason", StringType())]
 )
-_BASE = StructType([StructField("base_id", LongType(), False)])
 
 
-def start_id(spark: SparkSession, out_root: str, invoices: DataFrame) -> int:
-    """Largest invoice id at the first start, remembered across restarts."""
-    path = f"{out_root}/_base"
-    row = cm.read_or_empty(spark, path, _BASE).first()
-    if row is not None:
-        return int(row["base_id"])
-    row = invoices.agg(F.max("id").alias("m")).first()
-    base = int(row["m"]) if row and row["m"] is not None else 0
-    spark.createDataFrame([(base,)], _BASE).write.mode("errorifexists").parquet(path)
-    return base
+def invoice_batch(batch: DataFrame, last_id: int, base_url: str, objects: str, held: list[DataFrame]) -> dict[str, DataFrame]:
+    """The outputs of one micro-batch: new invoices, stored documents and rejects.
 
-
-def invoice_batch(
-    batch: DataFrame, first_id: int, base_url: str, held: list[DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """The outputs of one micro-batch: new invoices, documents and rejects.
-
-    The batch is parsed once; its priced billable rows are kept in memory for
-    the three outputs and appended to ``held`` so the caller can release them.
+    The batch is parsed once; its priced rows are kept for the three outputs and
+    appended to ``held`` for the caller to release.  Documents are written as
+    objects under ``objects``, and the output lists them.
     """
-    priced = ev.price(ev.billing_fields(batch)).persist()
-    if held is not None:
-        held.append(priced)
-    docs = do.documents_from_fields(priced, base_url)
-    derived = ev.invoices_from_priced(priced)
-    blocks = plan_blocks(batch, "seq")
-    numbered = running_count(derived, "seq", blocks, out="rank_in_batch")
-    urls = docs.select("seq", F.col("url").alias("pdf_url"))
-    invoices = numbered.join(urls, "seq", "left").select(
-        (F.lit(first_id) + F.col("rank_in_batch")).cast("bigint").alias("id"),
-        "appointment_id",
-        "amount",
-        "status",
-        "pdf_url",
-        "patient_id",
-        "created_at",
-        "seq",
-    )
-    rejects = ev.event_rejects(batch).where(F.col("reason") == F.lit("malformed")).unionByName(
-        ev.refusals_from_priced(priced)
-    )
-    return {"invoices": invoices, "documents": docs.select(*DOCUMENTS.fieldNames()), "rejects": rejects}
+    intake = ev.price(ev.billing_intake(batch)).persist()
+    held.append(intake)
+    priced = intake.where(~F.col("malformed"))
+    url = do.document_url(F.col("id_text"), base_url)
+    derived = ev.invoices_from_priced(priced.withColumn("pdf_url", url), "pdf_url")
+    invoices = serial_ids(derived, "seq", plan_blocks(derived, "seq"), last_id)
+    malformed = intake.where("malformed").select("seq", "value", F.lit("malformed").alias("reason"))
+    documents = write_document_objects(do.document_rows_from_fields(priced, base_url), objects)
+    return {
+        "invoices": invoices.select(*NEW_INVOICES.fieldNames()),
+        "documents": documents.select(*STORED.fieldNames()),
+        "rejects": malformed.unionByName(ev.refusals_from_priced(priced)),
+    }
 
 
 def start_invoice_stream(
@@ -82,9 +61,14 @@ def start_invoice_stream(
     base_url: str = config.DEFAULT_DOCUMENT_BASE_URL,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    objects: str | None = None,
 ) -> StreamingQuery:
-    """Start the billing query over the event topic, from its earliest message."""
-    base = start_id(spark, out_root, invoices)
+    """Start the billing query over the event topic, from its earliest message.
+
+    ``objects`` is the folder or object store that gets the documents, by default
+    ``<out_root>/objects``.
+    """
+    base = cm.last_id(spark, out_root, invoices)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
@@ -92,7 +76,7 @@ def start_invoice_stream(
         try:
             offset = cm.rows_before(spark, out_root, batch_id)
             cm.write_batch(
-                spark, out_root, batch_id, lambda: invoice_batch(batch, base + offset, base_url, held),
+                spark, out_root, batch_id, lambda: invoice_batch(batch, base + offset, base_url, objects or f"{out_root}/objects", held),
                 counted="invoices",
             )
         finally:
@@ -111,8 +95,9 @@ def new_invoices(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stored_documents(spark: SparkSession, out_root: str) -> DataFrame:
-    """Documents of committed batches, the latest per key."""
-    return do.store_documents(cm.read_committed(spark, out_root, "documents", DOCUMENTS))
+    """The documents that the committed batches stored, the latest per key, with the ``path`` of each object."""
+    rows = cm.read_committed(spark, out_root, "documents", STORED)
+    return rows.groupBy("key").agg(F.max_by(F.struct(*STORED.fieldNames()), "seq").alias("last")).select("last.*")
 
 
 def billing_rejects(spark: SparkSession, out_root: str) -> DataFrame:

@@ -51,6 +51,18 @@ def rows_before(spark: SparkSession, root: str, batch_id: int) -> int:
     return int(row["n"]) if row and row["n"] is not None else 0
 
 
+def last_id(spark: SparkSession, root: str, table: DataFrame) -> int:
+    """Largest id of ``table`` when the job first started, remembered across restarts."""
+    path, schema = f"{root}/_base", "base_id long"
+    row = read_or_empty(spark, path, schema).first()
+    if row is not None:
+        return int(row["base_id"])
+    found = table.agg(F.max("id")).first()
+    base = int(found[0] or 0)
+    spark.createDataFrame([(base,)], schema).write.mode("errorifexists").parquet(path)
+    return base
+
+
 def write_batch(
     spark: SparkSession,
     root: str,
@@ -58,6 +70,7 @@ def write_batch(
     outputs: Callable[[], dict[str, DataFrame]],
     counted: str | None = None,
     publish: Callable[[DataFrame], None] | None = None,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> bool:
     """Write the outputs of one micro-batch once; returns False when skipped.
 
@@ -65,6 +78,7 @@ def write_batch(
     not committed yet).  ``counted`` names the output whose row count goes
     into the commit row.  ``publish`` is called with that output, read back,
     just before the commit: a batch that fails there is published again.
+    ``partition_by`` names the columns that part an output into folders.
     """
     if is_committed(spark, root, batch_id):
         return False
@@ -72,7 +86,7 @@ def write_batch(
     n, written = 0, None
     for name, df in outputs().items():
         path = f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, [])).parquet(path)
         if name == counted:
             written = spark.read.parquet(path)
             n = written.count()

@@ -31,6 +31,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from clinicflow import config
 from clinicflow.operators import metrics as me
 from clinicflow.operators.events import classify_events
+from clinicflow.sources.streams import read_stream
 from clinicflow.sources.tables import EVENT_MESSAGES, spread
 from clinicflow.streaming import commits as cm
 
@@ -129,16 +130,12 @@ def metrics_batch(
 
 
 def read_topic(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event topic as a stream of ``(seq, clock, value)`` Parquet files.
+    """The event topic as a stream of ``seq``, ``clock`` and ``value``.
 
-    ``source`` is a folder or glob of Parquet files; new files are picked up
-    as they arrive.  A stream that has these columns is taken as it is, such as
-    a Kafka topic read with ``sources.streams.read_kafka_topic``.
+    ``source`` is a folder or glob of Parquet files, or a stream with these
+    columns, such as a Kafka topic read with ``sources.streams.read_kafka_topic``.
     """
-    if isinstance(source, DataFrame):
-        return source
-    limit = max_files_per_trigger or config.MAX_FILES_PER_TRIGGER
-    return spark.readStream.schema(EVENT_MESSAGES).option("maxFilesPerTrigger", str(limit)).parquet(source)
+    return read_stream(spark, source, EVENT_MESSAGES, max_files_per_trigger)
 
 
 def latest_position(spark: SparkSession, source: str, out_root: str) -> int:

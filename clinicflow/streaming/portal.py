@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from clinicflow import config
 from clinicflow.operators.dashboard import latest_metrics, parse_metrics_messages
+from clinicflow.sources.streams import read_stream
 from clinicflow.sources.tables import PORTAL_MESSAGES
 from clinicflow.streaming import commits as cm
 
@@ -33,15 +33,13 @@ LIVE = StructType(
 
 def start_live_view(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(PORTAL_MESSAGES)
-    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or config.MAX_FILES_PER_TRIGGER))
-    feed = reader.parquet(source).where(F.length("value") > 0)
+    feed = read_stream(spark, source, PORTAL_MESSAGES, max_files_per_trigger).where(F.length("value") > 0)
     typed = parse_metrics_messages(feed)
     best = typed.agg(F.max_by(F.struct(*LIVE.fieldNames()), F.col("seq")).alias("latest"))
 

@@ -3,11 +3,17 @@
 Every stage takes ``(spark, docs, folder)`` and returns the documents that stay;
 the last one adds their piece ids.  ``run`` writes each stage's result before the
 next begins.
+
+Nulls in any column, repeated rows and extra columns of any name pass through
+unchanged.  Null and empty texts have no words, so the first stage drops them; a
+table without rows gives one without rows.  Of equal texts the one with the
+smallest id stays.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.llm.contamination import with_contamination
 from clinicflow.llm.credentials import mask_secrets
@@ -17,9 +23,18 @@ from clinicflow.llm.repetition import with_repetition
 from clinicflow.llm.storage import stored
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
-    return with_repetition(docs, into="_repetition").where("_repetition.kept").drop("_repetition")
+    into = _free_name(docs, "repetition")
+    return with_repetition(docs, into=into).where(F.col(into)["kept"]).drop(into)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +45,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return with_contamination(docs, items, into="_contamination").where("NOT _contamination.contaminated").drop("_contamination")
+    into = _free_name(docs, "contamination")
+    return with_contamination(docs, items, into=into).where(~F.col(into)["contaminated"]).drop(into)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +55,8 @@ def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the texts' piece ids."""
-    return with_pieces(docs)
+    """Add the texts' piece ids, as ``piece_ids`` unless a column has that name."""
+    return with_pieces(docs, into=_free_name(docs, "piece_ids"))
 
 
 STAGES = [

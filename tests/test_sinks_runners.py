@@ -95,16 +95,18 @@ def test_jdbc_append_and_partitioned_read(spark, data_dir):
     assert sorted(r[0] for r in back.select(back.columns[0]).collect()) == sorted(r["id"] for r in users.collect())
 
 
-def test_document_keys_cannot_leave_the_store(spark, scratch):
-    # Document rows made up for the test, one with a key that climbs out of the store.
-    rows = spark.createDataFrame(
-        [(1, "invoices/invoice_1.pdf", "u", "INVOICE"), (2, "invoices/invoice_../../escape.pdf", "u", "INVOICE"),
-         (3, "invoices/../../escape2.pdf", "u", "INVOICE"), (4, "x" * 300, "u", "INVOICE"), (5, "a\0b", "u", "INVOICE")],
-        "seq long, key string, url string, text string")
+def test_every_document_is_stored_whatever_its_key(spark, scratch):
+    # Keys made up for the test: some climb out of the store, or need a folder where another is a document.
+    keys = ["invoices/invoice_1.pdf", "invoices/invoice_1.pdf/x.pdf", "invoices/invoice_../../escape.pdf", "invoices/../../escape.pdf",
+            "../escape.pdf", "..", ".", "", "/", "a\0b", "a%00b", "x" * 300, "x" * 301, "ü" * 200, "invoices/" + "é" * 200, "invoices/invoice_ 7?.pdf"]
+    rows = spark.createDataFrame([(i, k, "u", f"INVOICE\n{i}") for i, k in enumerate(keys)], "seq long, key string, url string, text string")
     manifest = sinks.write_document_objects(rows, f"{scratch}/objects").collect()
-    assert len(manifest) == 5
-    assert [r["path"] for r in manifest if r["path"]] == [f"{scratch}/objects/invoices/invoice_1.pdf"]
-    assert [os.path.join(at, f) for at, _, files in os.walk(scratch) for f in files if f.endswith(".pdf")] == [f"{scratch}/objects/invoices/invoice_1.pdf"]
+    assert sorted(r["key"] for r in manifest) == sorted(keys)
+    files = [os.path.join(at, f) for at, _, names in os.walk(scratch) for f in names if not f.endswith(".crc")]
+    assert sorted(r["path"] for r in manifest) == sorted(files)
+    assert {r["key"]: r["path"] for r in manifest}[keys[0]] == f"{scratch}/objects/{keys[0]}"
+    for row in manifest:
+        assert os.path.getsize(row["path"]) == row["size"] > 0
 
 
 def test_stored_documents_are_objects_too(spark, data_dir):

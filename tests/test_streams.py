@@ -1,15 +1,22 @@
 """Streaming jobs: equal to batch however input is cut, and safe to restart."""
 
 import datetime as dt
+import glob
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from clinicflow.operators import appointments as ap
 from clinicflow.operators import dashboard as da
+from clinicflow.operators import documents as do
+from clinicflow.operators import events as ev
 from clinicflow.operators import logs as lg
 from clinicflow.operators import metrics as me
+from clinicflow.sources.sinks import publish_once
 from clinicflow.sources.tables import read_table
 from clinicflow.streaming import billing as sb
+from clinicflow.streaming import bookings as so
 from clinicflow.streaming import logs as sl
 from clinicflow.streaming import metrics as sm
 from clinicflow.streaming import portal as sp
@@ -126,8 +133,10 @@ def test_invoice_stream_restart_and_replay(spark, data_dir, scratch):
     # A batch already committed is skipped when replayed.
     from clinicflow.streaming import commits as cm
     assert cm.write_batch(spark, out, 0, lambda: {"invoices": new}) is False
-    docs = sb.stored_documents(spark, out)
-    assert docs.count() == docs.select("key").distinct().count()
+    docs = sb.stored_documents(spark, out).collect()
+    latest = {r["key"]: r["text"] for r in do.store_documents(do.document_rows(msgs)).select("key", "text").collect()}
+    assert {r["key"]: r["text"] for r in docs} == latest
+    assert all(os.path.isfile(r["path"]) for r in docs)
 
 
 def test_live_view_keeps_latest(spark, data_dir, scratch):
@@ -149,12 +158,49 @@ def test_log_stream_equals_batch(spark, data_dir, scratch):
     q = sl.start_log_stream(spark, f"{scratch}/topic/*", pods, f"{scratch}/out", f"{scratch}/ck",
                             max_files_per_trigger=1)
     q.awaitTermination()
+    assert len(glob.glob(f"{scratch}/out/logs/batch_id=*/attempt=*/day=*")) > 1
     got = sl.read_shaped(spark, f"{scratch}/out")
     want = lg.shape_logs(lines, pods)
     cols = sl.SHAPED_COLUMNS
     assert compare(_rows(got, cols), _rows(want, cols)) is None
     rejected = lg.logs_too_old(lg.logs_relabel(lg.logs_parse(lines), pods)).count()
-    assert sl.rejected_too_old(q) == rejected
+    assert sl.rejected_too_old(spark, f"{scratch}/out") == rejected > 0
+
+
+def test_booking_chain_does_not_depend_on_micro_batches_or_restarts(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    requests, appointments, invoices = (read_table(spark, folder, t) for t in ("booking_requests", "appointments", "invoices"))
+    bounds = _bounds(requests, 3)
+    topic, events = f"{scratch}/requests", f"{scratch}/topic/batch-*"
+
+    def run():
+        so.start_booking_stream(spark, f"{topic}/*", appointments, f"{scratch}/bookings", f"{scratch}/ck", f"{scratch}/topic",
+                                max_files_per_trigger=1).awaitTermination()
+        for q in sm.start_metrics_stream(spark, events, f"{scratch}/metrics", f"{scratch}/ck"):
+            q.awaitTermination()
+        sb.start_invoice_stream(spark, events, invoices, f"{scratch}/billing", f"{scratch}/ck").awaitTermination()
+
+    write_parts(requests, topic, bounds[:2])
+    run()
+    requests.where(F.col("seq") > bounds[2][0]).coalesce(1).write.parquet(f"{topic}/part-002")
+    run()
+    new = ap.new_appointments(appointments, requests)
+    messages = ap.booking_event_messages(new, "clock")
+    published = spark.read.parquet(events)
+    assert sorted(published.select("seq", "value").collect()) == sorted(messages.select("seq", "value").collect())
+    assert sorted(so.refusals(spark, f"{scratch}/bookings").collect()) == sorted(ap.booking_refusals(requests).collect())
+    table = so.appointment_table(spark, f"{scratch}/bookings", appointments)
+    assert table.exceptAll(ap.book_appointments(appointments, requests)).isEmpty()
+    assert table.count() == appointments.count() + new.count()
+    got = sm.read_metrics(spark, f"{scratch}/metrics")
+    assert compare(_rows(got, METRIC_COLS), _rows(me.booking_metrics(messages), METRIC_COLS)) is None
+    billed = sb.new_invoices(spark, f"{scratch}/billing").orderBy("seq").collect()
+    last = invoices.agg(F.max("id")).first()[0]
+    assert [r["id"] for r in billed] == list(range(last + 1, last + 1 + len(billed)))
+    assert {r["seq"]: r["amount"] for r in billed} == {r["seq"]: r["amount"] for r in ev.derive_invoices(messages).collect()}
+    # A micro-batch that runs again after it was published adds no message.
+    publish_once(messages, f"{scratch}/topic", 0)
+    assert spark.read.parquet(events).count() == published.count()
 
 
 def test_doctor_stream_equals_batch(spark, data_dir, scratch):

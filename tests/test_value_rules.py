@@ -31,6 +31,14 @@ def test_huge_doctor_numbers_are_not_billed(spark):
     assert fees == [None, None, "80.00", "60.00", "70.00"]
 
 
+def test_numbers_are_written_without_an_exponent(spark):
+    texts = [f'{{"d":{n}}}' for n in ("1.23456789e7", "12345678.9", "-1.5e-7", "2.5e-12", "1e22", "0.1", "1234567890123.25")]
+    found = _one(spark, texts, lambda c: fj.js_text(fj.parse_object(c, ["d"])["d"]))
+    assert found == ["12345678.9", "12345678.9", "-0.00000015", "0.0000000000025", "1" + "0" * 22, "0.1", "1234567890123.25"]
+    fees = _one(spark, texts[:1], lambda c: fn.consultation_fee(fj.js_text(fj.parse_object(c, ["d"])["d"])))
+    assert fees == [None]
+
+
 def test_only_decimal_text_is_a_number(spark):
     assert _one(spark, ["7d", "0x1p3", "9007199254740993.5", " -8.9 ", "1e3", "", "Infinity"], fj.text_to_long) == [None, None, 9007199254740993, -8, 1000, None, None]
 
