@@ -40,9 +40,6 @@ MAX_BLOCKS = 1 << 17
 # Files per micro-batch when a stream does not say otherwise, so that a backlog
 # is committed in steps.
 MAX_FILES_PER_TRIGGER = 64
-# Largest small table (rows) that the operators broadcast explicitly when its
-# size is bounded by the time span or the block count rather than the data.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:

@@ -129,7 +129,7 @@ def prefix_scan(
         *[F.max(f"__bm_{n}").over(before).alias(f"__om_{n}") for n in maxima],
     )
     if broadcast_offsets is None:
-        broadcast_offsets = not keys and blocks.n_blocks <= config.BROADCAST_ROW_LIMIT
+        broadcast_offsets = not keys
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
     d = _null_safe_join(d, offsets, keys)

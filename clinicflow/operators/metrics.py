@@ -11,22 +11,9 @@ For every kept event, in arrival (``seq``) order:
   count over the elapsed hours, floored at a thousandth of an hour.
 
 ``now`` and the running total come from one block-wise prefix scan
-(``clinicflow.functions.numbering``).  Each anchor depends on the one before,
-which no window frame expresses; the anchors depend only on the set of
-distinct ``now`` values, though, and at most one anchor falls into any clock
-hour.  They are found by pointer doubling over the distinct values:
-
-1. ``next(v)``, the first value more than an hour after ``v``, by a running
-   minimum within each clock hour (the next non-empty hour as fallback);
-2. jump tables ``next^(2^k)``, each a self-join of the previous level
-   (broadcast when the event count bounds them below the broadcast limit,
-   shuffled on the value otherwise), checkpointed to cut lineage;
-3. the anchor chain, grown from the first value by one join per level.
-
-The number of levels is the logarithm of the number of clock hours spanned,
-every step is a distributed join, and no task sees more than one clock hour
-of one key.  Events find their anchor by an equi-join on the clock hour (the
-anchor of an event lies in its hour or the hour before), and because a
+(``clinicflow.functions.numbering``), and the windows' anchors from
+``clinicflow.operators.anchors``.  An event finds its anchor by an equi-join on
+the clock hour, as the anchor lies in its hour or the hour before.  Because a
 window's events are consecutive in seq order, its count so far is the running
 total minus the total before its first event.
 """
@@ -42,6 +29,7 @@ from pyspark.sql import functions as F
 from clinicflow import config
 from clinicflow.functions import times as ft
 from clinicflow.functions.numbering import Blocks, blocks_for, prefix_scan
+from clinicflow.operators.anchors import anchor_chain
 from clinicflow.operators.events import classify_events
 
 H = config.HOUR_MS
@@ -52,16 +40,7 @@ class EventStats:
     """Sizes of the event table that plan the distributed steps."""
 
     blocks: Blocks
-    min_ms: int | None
     max_ms: int | None
-    rows: int = 0
-
-    @property
-    def max_anchors(self) -> int:
-        """Upper bound on the anchors of one key: hours spanned plus one."""
-        if self.min_ms is None or self.max_ms is None:
-            return 1
-        return (self.max_ms - self.min_ms) // H + 2
 
 
 def event_stats(
@@ -69,17 +48,16 @@ def event_stats(
     rows_per_block: int = config.ROWS_PER_BLOCK,
     max_blocks: int = config.MAX_BLOCKS,
 ) -> EventStats:
-    """One aggregate row over the messages: seq range, count and clock range."""
+    """One aggregate row over the messages: seq range, count and largest clock."""
     ms = ft.epoch_ms(F.col("clock"))
     row = messages.agg(
         F.min("seq").alias("lo"),
         F.max("seq").alias("hi"),
         F.count(F.lit(1)).alias("n"),
-        F.min(ms).alias("min_ms"),
         F.max(ms).alias("max_ms"),
     ).first()
     blocks = blocks_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
-    return EventStats(blocks, row["min_ms"], row["max_ms"], int(row["n"] or 0))
+    return EventStats(blocks, row["max_ms"])
 
 
 def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
@@ -106,136 +84,7 @@ def with_running_clock(classified: DataFrame, stats: EventStats, extra: Sequence
     return scanned.where("kept").select("seq", "now", "total_events", *extra)
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[tuple[str, str]], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` (same names) and ``extra`` (left, right) pairs."""
-    r = right
-    renames = {}
-    for k in keys:
-        renames[k] = f"__rk_{k}"
-        r = r.withColumnRenamed(k, renames[k])
-    cond: Column | None = None
-    for k in keys:
-        c = F.col(k) == F.col(renames[k])
-        cond = c if cond is None else cond & c
-    for lcol, rcol in extra:
-        c = F.col(lcol) == F.col(rcol)
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*renames.values())
-
-
-def _small(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast ``df`` when its proven row bound is small enough."""
-    return F.broadcast(df) if bound <= config.BROADCAST_ROW_LIMIT else df
-
-
-def _hour(ms: Column) -> Column:
-    return F.floor(ms / F.lit(H)).cast("bigint")
-
-
-def next_values(values: DataFrame, keys: Sequence[str], bound_hours: int) -> DataFrame:
-    """For each distinct value ``v``: the smallest value greater than ``v + 1 h``.
-
-    ``values`` has columns keys + ``v``.  Returns keys, ``v``, ``j`` (NULL when
-    there is none).  Within a clock hour a running minimum over values sorted
-    in descending order answers every probe; a probe without an answer in its
-    hour takes the smallest value of the next non-empty hour.
-    """
-    keys = list(keys)
-    targets = values.select(*keys, F.col("v").alias("pos"), F.col("v").alias("tgt"),
-                            F.lit(None).cast("bigint").alias("src"), F.lit(1).alias("kind"))
-    probes = values.select(*keys, (F.col("v") + F.lit(H)).alias("pos"), F.lit(None).cast("bigint").alias("tgt"),
-                           F.col("v").alias("src"), F.lit(0).alias("kind"))
-    rows = targets.unionByName(probes).withColumn("hb", _hour(F.col("pos")))
-    later = Window.partitionBy(*keys, "hb").orderBy(F.desc("pos"), F.asc("kind")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    answered = rows.withColumn("succ", F.min("tgt").over(later)).where(F.col("kind") == 0)
-
-    hours = rows.groupBy(*keys, "hb").agg(F.min("tgt").alias("bmin"))
-    after = Window.partitionBy(*keys).orderBy(F.desc("hb")).rowsBetween(Window.unboundedPreceding, -1)
-    fallback = hours.select(*keys, "hb", F.min("bmin").over(after).alias("next_min"))
-    fallback = _small(fallback, bound_hours * 2) if not keys else fallback
-    joined = answered.join(fallback, [*keys, "hb"])
-    return joined.select(*keys, F.col("src").alias("v"), F.coalesce("succ", "next_min").alias("j"))
-
-
-def _levels(max_anchors: int, base: int) -> int:
-    """Jump levels so that ``base ** (levels + 1)`` covers ``max_anchors`` positions."""
-    levels = 0
-    while base ** (levels + 1) < max(1, max_anchors):
-        levels += 1
-    return levels
-
-
-def anchor_chain(
-    events: DataFrame, keys: Sequence[str], max_anchors: int, checkpoint: bool = True, row_bound: int | None = None
-) -> DataFrame:
-    """The window anchors of each key, from ``events`` (keys, now).
-
-    Returns keys and ``a``, one row per anchor.  The jump tables hold one row
-    per distinct value; each level doubles the jump with one self-join.  When
-    ``row_bound`` (an upper bound on the number of events, hence of distinct
-    values) is within the broadcast limit the looked-up side is broadcast,
-    otherwise the joins shuffle on the value.
-    """
-    keys = list(keys)
-    if checkpoint:
-        config.ensure_checkpoint_dir(events.sparkSession)
-    values = events.select(*keys, F.col("now").alias("v")).distinct()
-    first = next_values(values, keys, max_anchors)
-    first = config.cut_lineage(first) if checkpoint else first
-    if row_bound is None:
-        row_bound = first.count()
-    small = row_bound <= config.BROADCAST_ROW_LIMIT
-    base = 2
-
-    def follow(df: DataFrame, table: DataFrame, src: str, dst: str) -> DataFrame:
-        """Add column ``dst`` = the jump of column ``src`` through ``table``.
-
-        The looked-up side has the same plan at every call, so one broadcast
-        serves all the joins against the same table.
-        """
-        t = table.select(*[F.col(k).alias(f"__rk_{k}") for k in keys], F.col("v").alias("__from"),
-                         F.col("j").alias("__to"))
-        t = F.broadcast(t) if small else t
-        cond = F.col(src) == F.col("__from")
-        for k in keys:
-            cond = cond & (F.col(k) == F.col(f"__rk_{k}"))
-        joined = df.join(t, cond, "left")
-        return joined.drop("__from", *[f"__rk_{k}" for k in keys]).withColumnRenamed("__to", dst)
-
-    # Each level refers to the previous one twice, so a level that is not
-    # checkpointed doubles the plan; with broadcast joins three levels share
-    # one checkpoint (a plan of at most eight scans), shuffled levels one each.
-    every = 3 if small else 1
-    jumps = [first]
-    n_levels = _levels(max_anchors, base)
-    for level in range(1, n_levels + 1):
-        prev = jumps[-1]
-        cur = prev.select(*keys, "v", F.col("j").alias("j1"))
-        for i in range(1, base):
-            cur = follow(cur, prev, f"j{i}", f"j{i + 1}")
-        nxt = cur.select(*keys, "v", F.col(f"j{base}").alias("j"))
-        if checkpoint and (level % every == 0 or level == n_levels):
-            nxt = config.cut_lineage(nxt)
-        jumps.append(nxt)
-
-    # Grow the chain from the first value: at level k every known anchor also
-    # yields the anchors 1 .. base-1 jumps of that level later, so after all
-    # levels the chain holds the anchor at every position below base^(levels+1).
-    chain = events.groupBy(*keys).agg(F.min("now").alias("p0"))
-    for table in reversed(jumps):
-        cur = chain
-        for i in range(1, base):
-            cur = follow(cur, table, f"p{i - 1}", f"p{i}")
-        positions = F.array(*[F.col(f"p{i}") for i in range(base)])
-        chain = cur.select(*keys, F.explode(positions).alias("p0")).where(F.col("p0").isNotNull())
-    if checkpoint:
-        chain = config.cut_lineage(chain)
-    return chain.select(*keys, F.col("p0").alias("a"))
-
-
-def assign_windows(events: DataFrame, anchors: DataFrame, keys: Sequence[str], max_anchors: int) -> DataFrame:
+def assign_windows(events: DataFrame, anchors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach ``window_start`` to each event (keys, seq, now).
 
     An event's anchor is the latest anchor not after its ``now``; it lies in
@@ -247,8 +96,6 @@ def assign_windows(events: DataFrame, anchors: DataFrame, keys: Sequence[str], m
     cur = anchors.select(*keys, hb.alias("hb"), F.col("a").alias("cur"), F.lit(None).cast("bigint").alias("prev"))
     prev = anchors.select(*keys, (hb + 1).alias("hb"), F.lit(None).cast("bigint").alias("cur"), F.col("a").alias("prev"))
     by_hour = cur.unionByName(prev).groupBy(*keys, "hb").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
-    if not keys:
-        by_hour = _small(by_hour, 2 * max_anchors)
     ev = events.withColumn("hb", F.floor(F.col("now") / F.lit(H)).cast("bigint"))
     joined = ev.join(by_hour, [*keys, "hb"])
     start = F.when(F.col("cur").isNotNull() & (F.col("cur") <= F.col("now")), F.col("cur")).otherwise(F.col("prev"))
@@ -265,7 +112,6 @@ def metrics_rows(
     events: DataFrame,
     stats: EventStats,
     keys: Sequence[str] = (),
-    checkpoint: bool = True,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Metrics rows for kept events (keys, seq, now).
@@ -276,19 +122,15 @@ def metrics_rows(
     from there, and so does the window that it leaves open.
     """
     keys = list(keys)
-    max_anchors = stats.max_anchors + (earlier is not None)
-    if checkpoint:
-        # The kept events feed the anchor search, the window assignment and the
-        # totals; writing them once keeps the parse and clock scan from running
-        # for each of those steps.
-        events = config.cut_lineage(events)
-    if earlier is None:
-        anchors = anchor_chain(events, keys, max_anchors, checkpoint, row_bound=stats.rows)
-    else:
+    # The kept events feed the anchor search, the window assignment and the
+    # totals; writing them once keeps the parse and clock scan from running
+    # for each of those steps.
+    events = config.cut_lineage(events)
+    times = events.select(*keys, "now")
+    if earlier is not None:
         # The chain starts at the open window, so the next one opens where it ends.
-        opened = earlier.select(*keys, F.col("window_start").alias("now"))
-        anchors = anchor_chain(events.select(*keys, "now").unionByName(opened), keys, max_anchors, checkpoint)
-    windowed = assign_windows(events, anchors, keys, max_anchors)
+        times = times.unionByName(earlier.select(*keys, F.col("window_start").alias("now")))
+    windowed = assign_windows(events, config.cut_lineage(anchor_chain(times, keys)), keys)
     if keys or "total_events" not in windowed.columns:
         totals = prefix_scan(windowed.drop("total_events"), "seq", stats.blocks, keys,
                              counts={"total_events": F.lit(True)})
@@ -309,8 +151,6 @@ def metrics_rows(
         firsts = firsts.join(before, keys, "left") if keys else firsts.join(F.broadcast(before), how="left")
         count += F.when(F.col("window_start") == F.col("open_start"), F.col("open_count")).otherwise(F.lit(0))
         total += F.coalesce("total_before", F.lit(0))
-    if not keys:
-        firsts = _small(firsts, max_anchors)
     counted = totals.join(firsts, [*keys, "window_start"]).withColumns({"window_count": count, "total_events": total})
     return counted.select(
         *keys,
@@ -323,14 +163,14 @@ def metrics_rows(
     )
 
 
-def booking_metrics(messages: DataFrame, stats: EventStats | None = None, checkpoint: bool = True) -> DataFrame:
+def booking_metrics(messages: DataFrame, stats: EventStats | None = None) -> DataFrame:
     """Running total and anchored hourly rate for every kept event."""
     stats = stats or event_stats(messages)
     events = clocked_events(messages, stats)
-    return metrics_rows(events, stats, (), checkpoint)
+    return metrics_rows(events, stats, ())
 
 
-def doctor_booking_metrics(messages: DataFrame, stats: EventStats | None = None, checkpoint: bool = True) -> DataFrame:
+def doctor_booking_metrics(messages: DataFrame, stats: EventStats | None = None) -> DataFrame:
     """The same metrics computed independently within each doctor id.
 
     ``now`` stays the running largest clock over all messages; totals,
@@ -339,7 +179,7 @@ def doctor_booking_metrics(messages: DataFrame, stats: EventStats | None = None,
     """
     stats = stats or event_stats(messages)
     events = clocked_events(messages, stats, extra=["doctor_id"])
-    m = metrics_rows(events, stats, ["doctor_id"], checkpoint)
+    m = metrics_rows(events, stats, ["doctor_id"])
     return m.select("seq", "doctor_id", "total_events", "window_start", "window_end", "window_count", "avg_per_hour")
 
 

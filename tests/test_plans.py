@@ -5,6 +5,7 @@ import pytest
 
 from clinicflow.operators import documents as do
 from clinicflow.operators import metrics as me
+from clinicflow.operators.anchors import anchor_chain
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
 from clinicflow.plans import batch as b
@@ -78,8 +79,7 @@ def test_metrics_plan(spark, data_dir):
     msgs = read_table(spark, f"{data_dir}/sf0.001", "appointment_events")
     stats = me.event_stats(msgs)
     events = me.clocked_events(msgs, stats)
-    values = events.selectExpr("now AS v").distinct()
-    for df in (events, me.next_values(values, [], stats.max_anchors), me.booking_metrics(msgs, stats)):
+    for df in (events, anchor_chain(events), me.booking_metrics(msgs, stats)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         inputs = _unpartitioned_window_inputs(df)

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from clinicflow.operators import metrics as me
-from clinicflow.streaming.metrics import advance_metrics
+from sequential_metrics import advance_metrics
 from test_metrics import BASE_MS, fold
 
 VALID = '{"event":"AppointmentCreated","appointmentId":1,"patientId":"p","doctorId":"%s","time":"t"}'

@@ -21,6 +21,7 @@ from clinicflow.streaming import logs as sl
 from clinicflow.streaming import metrics as sm
 from clinicflow.streaming import portal as sp
 from frames import compare
+from sequential_metrics import advance_metrics
 
 METRIC_COLS = ["seq", "total_events", "window_start", "window_end", "window_count", "avg_per_hour"]
 
@@ -93,7 +94,7 @@ def test_no_task_sees_a_whole_micro_batch(spark, scratch, monkeypatch):
         q.awaitTermination()
     assert widest == [1, 1, 1]
     ms = [int(r[1].timestamp() * 1000) for r in rows]
-    want, _ = sm.advance_metrics((0, 0, 0, None), np.arange(len(rows)), np.array(ms), np.array([r[2] == valid for r in rows]))
+    want, _ = advance_metrics((0, 0, 0, None), np.arange(len(rows)), np.array(ms), np.array([r[2] == valid for r in rows]))
     got = _rows(sm.read_metrics(spark, f"{scratch}/out"), METRIC_COLS)
     assert compare(got, list(want[METRIC_COLS].itertuples(index=False, name=None))) is None
 
