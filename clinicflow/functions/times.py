@@ -39,6 +39,11 @@ def utc_date_text(ts: Column) -> Column:
     return utc_date(ts).cast("string")
 
 
+def ntz_as_utc(time: Column) -> Column:
+    """The instant of a wall time in UTC, whatever the session's zone."""
+    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def _floor_to(ts: Column, unit_us: int) -> Column:
     us = F.unix_micros(ts.cast("timestamp"))
     return F.timestamp_micros(F.floor(us / F.lit(unit_us)).cast("bigint") * F.lit(unit_us))

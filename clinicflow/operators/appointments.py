@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow import config
 from clinicflow.functions import times as ft
 from clinicflow.functions.numbering import Blocks, plan_blocks, serial_ids
+from clinicflow.operators.events import billing_fields
 
 
 def _blank(c: Column) -> Column:
@@ -106,6 +109,24 @@ def booking_event_messages(new: DataFrame, *extra: str) -> DataFrame:
     return new.select("seq", F.col("id").alias("appointment_id"), value.alias("value"), *extra)
 
 
+def _form_time(time: Column) -> Column:
+    """A stored time as the booking form writes it, to the second or finer only where it has them."""
+    seconds = F.regexp_replace(F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), r"\.?0+$", "")
+    return F.when(F.date_format(time, "ss.SSSSSS") == "00.000000", F.date_format(time, "yyyy-MM-dd'T'HH:mm")).otherwise(seconds)
+
+
+def missing_event_messages(appointments: DataFrame, messages: DataFrame) -> DataFrame:
+    """The creation message of every stored appointment that no billable message names.
+
+    A message names an appointment when the text of its ``appointmentId`` is the
+    id in decimal.  Other event types and malformed messages name none.
+    """
+    named = billing_fields(messages).select(F.col("appointment_id").alias("__named"))
+    missing = appointments.join(named, F.col("id").cast("string") == F.col("__named"), "left_anti")
+    rows = missing.select(F.col("id").alias("seq"), "id", "patient_id", "doctor_id", _form_time(F.col("time")).alias("time_text"))
+    return booking_event_messages(rows).select(F.col("appointment_id").alias("id"), "value")
+
+
 def list_appointments(appointments: DataFrame) -> DataFrame:
     """All appointments, latest time first and those without a time on top.
 
@@ -121,22 +142,22 @@ def list_appointments(appointments: DataFrame) -> DataFrame:
     )
 
 
-def position(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Number the rows 1..n in ``order`` without a single-partition window.
+def position(df: DataFrame, order: list[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each key 1..n in ``order`` without a task that sees all of them.
 
-    A range-partitioned global sort spreads the rows over tasks; the sorted
-    rows, tagged with their partition, are checkpointed so that every later
-    step sees the same partitioning.  Each partition's row count gives an
-    offset (a table with one row per partition, broadcast), and a row number
-    within the partition completes the position.
+    A range-partitioned global sort spreads the rows over tasks, those of a busy
+    key too; the sorted rows, tagged with their partition, are checkpointed so
+    that every later step sees the same partitioning.  Each partition's row count
+    gives an offset (without keys, a table with one row per partition, broadcast),
+    and a row number within the partition completes the position.  ``keys`` must
+    not be null.
     """
-    config.ensure_checkpoint_dir(df.sparkSession)
-    sorted_df = config.cut_lineage(df.sort(*order).withColumn("__part", F.spark_partition_id()))
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__part").orderBy(*order)
-    numbered = sorted_df.join(F.broadcast(offsets), "__part").withColumn(
+    sorted_df = config.cut_lineage(df.sort(*keys, *order).withColumn("__part", F.spark_partition_id()))
+    sizes = sorted_df.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    within = Window.partitionBy(*keys, "__part").orderBy(*order)
+    numbered = sorted_df.join(offsets if keys else F.broadcast(offsets), [*keys, "__part"]).withColumn(
         "position", (F.col("__off") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("__part", "__off")

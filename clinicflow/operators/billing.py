@@ -13,6 +13,8 @@ from clinicflow import config
 from clinicflow.functions import numbers as fn
 from clinicflow.functions import times as ft
 from clinicflow.operators.appointments import position
+from clinicflow.operators.documents import document_url
+from clinicflow.operators.events import priced_events
 from clinicflow.sources.tables import INVOICES
 
 MONEY = "decimal(20,2)"
@@ -185,6 +187,35 @@ def invoice_reconciliation(expected: DataFrame, invoices: DataFrame) -> DataFram
     return out.where(F.col("gap") != 0)
 
 
+def invoice_audit(invoices: DataFrame, messages: DataFrame, base_url: str = config.DEFAULT_DOCUMENT_BASE_URL) -> DataFrame:
+    """Invoices that no booking explains, whose amount no booking gives, or whose link leads nowhere.
+
+    Bookings are the invoice rows that billable messages give, matched by
+    appointment id; ``expected`` is the amount of the latest one.  Stored
+    documents are known by their address, so none is rendered.
+    """
+    priced = priced_events(messages).select("seq", "appointment_id", "amount", document_url(F.col("id_text"), base_url).alias("url"))
+    priced = config.cut_lineage(priced)
+    bookings = priced.where("appointment_id IS NOT NULL AND amount IS NOT NULL")
+    latest = bookings.groupBy("appointment_id").agg(F.max_by("amount", "seq").alias("expected"))
+    prices = bookings.select("appointment_id", "amount", F.lit(True).alias("__priced")).distinct()
+    stored = priced.select(F.col("url").alias("pdf_url"), F.lit(True).alias("__stored")).distinct()
+    j = invoices.join(latest, "appointment_id", "left").join(prices, ["appointment_id", "amount"], "left").join(stored, "pdf_url", "left")
+    judged = j.select(
+        "id",
+        "appointment_id",
+        "amount",
+        "expected",
+        "pdf_url",
+        F.col("expected").isNull().alias("unbooked"),
+        (F.col("expected").isNotNull() & F.col("__priced").isNull()).alias("mispriced"),
+        (F.coalesce("pdf_url", F.lit("")) != "").alias("__linked"),
+        "__stored",
+    )
+    judged = judged.withColumn("broken_link", F.col("__linked") & F.col("__stored").isNull()).drop("__linked", "__stored")
+    return judged.where("unbooked OR mispriced OR broken_link")
+
+
 def doctor_revenue(invoices: DataFrame, appointments: DataFrame) -> DataFrame:
     """Invoices matched to appointments by id text, summed per appointment doctor.
 

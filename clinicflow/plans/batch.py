@@ -125,6 +125,10 @@ def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return bi.invoice_reconciliation(expected, _t(spark, folder, "invoices"))
 
 
+def invoice_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return bi.invoice_audit(_t(spark, folder, "invoices"), _text(spark, folder, "appointment_events"))
+
+
 def doctor_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return bi.doctor_revenue(_t(spark, folder, "invoices"), _t(spark, folder, "appointments"))
 
@@ -240,6 +244,13 @@ def booking_event_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ap.booking_event_messages(new)
 
 
+def republish_missing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the events that stored appointments lack to a copy of the topic; returns these messages."""
+    topic = f"{config.new_run_dir(spark, 'republish')}/topic"
+    append_table(_t(spark, folder, "appointment_events"), topic)
+    return runners.run_republish_job(topic, _t(spark, folder, "appointments"))
+
+
 def booking_validation(spark: SparkSession, folder: str) -> DataFrame:
     return ap.booking_validation(_t(spark, folder, "booking_requests"))
 
@@ -275,6 +286,15 @@ def patient_upserts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(runners.run_patient_job(_t(spark, folder, "patients"), _text(spark, folder, "patient_writes"), root))
 
 
+def patient_write_history(spark: SparkSession, folder: str) -> DataFrame:
+    return pa.patient_write_history(_t(spark, folder, "patients"), _text(spark, folder, "patient_writes"))
+
+
+def patient_history(spark: SparkSession, folder: str) -> DataFrame:
+    tables = (_t(spark, folder, name) for name in ("patients", "appointments", "invoices", "pay_requests"))
+    return pa.patient_history(*tables)
+
+
 def scan_patients(spark: SparkSession, folder: str) -> DataFrame:
     return pa.scan_patients(_text(spark, folder, "patients"))
 

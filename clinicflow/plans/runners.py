@@ -11,13 +11,16 @@ see the appended rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow import config
+from clinicflow.functions.numbering import plan_blocks, serial_ids
 from clinicflow.operators import appointments as ap
 from clinicflow.operators import billing as bi
 from clinicflow.operators import patients as pa
 from clinicflow.operators import users as us
 from clinicflow.sources import sinks
+from clinicflow.sources.tables import EVENT_MESSAGES
 
 
 def run_booking_job(
@@ -43,6 +46,23 @@ def run_booking_job(
     return new
 
 
+def run_republish_job(topic: str, appointments: DataFrame) -> DataFrame:
+    """Append the creation messages of appointments that the topic folder does not name.
+
+    Returns the appended messages.  They go on after the topic's last seq, in
+    order of the appointments' ids, and carry its latest clock.  They are written
+    out before the append, so they come from the topic as it was.
+    """
+    messages = appointments.sparkSession.read.schema(EVENT_MESSAGES).parquet(topic)
+    missing = config.cut_lineage(ap.missing_event_messages(appointments, messages))
+    last = messages.agg(F.max("seq").alias("seq"), F.max("clock").alias("clock"))
+    numbered = serial_ids(missing, "id", plan_blocks(missing, "id"), 0, "seq")
+    clock = F.coalesce("clock", F.current_timestamp()).alias("clock")
+    rows = numbered.join(F.broadcast(last.withColumnRenamed("seq", "last"))).select((F.col("seq") + F.coalesce("last", F.lit(0))).alias("seq"), clock, "value")
+    sinks.publish_messages(config.cut_lineage(rows), topic)
+    return missing
+
+
 def run_pay_job(invoices: DataFrame, requests: DataFrame, root: str) -> str:
     """Write the next invoice snapshot with paid invoices; returns its path."""
     return sinks.write_snapshot(bi.pay_invoices(invoices, requests), root, "invoices")

@@ -16,6 +16,7 @@ from clinicflow import config
 from clinicflow.sources.tables import read_table, topic_glob
 from clinicflow.streaming import billing as sb
 from clinicflow.streaming import bookings as so
+from clinicflow.streaming import lag as sg
 from clinicflow.streaming import logs as sl
 from clinicflow.streaming import metrics as sm
 from clinicflow.streaming import portal as sp
@@ -75,6 +76,13 @@ def booking_chain(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return booked.join(metrics, "seq").join(billed, "seq", "left")
 
 
+def stream_lag_report(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """How far message clocks lag behind the event stream, one row per micro-batch."""
+    out, ck = _run_dirs(spark, "lag")
+    _await([sg.start_lag_report(spark, topic_glob(folder, "appointment_events"), out, ck, max_files_per_trigger)])
+    return sg.lag_report(spark, out)
+
+
 def live_metrics_view(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The latest booking-analytics message of the portal feed, kept by a stream."""
     out, ck = _run_dirs(spark, "live-view")
