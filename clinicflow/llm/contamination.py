@@ -111,7 +111,8 @@ def with_contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", te
     known = stored(item_windows(items, item_id, item_text), "contamination")
     lengths = [row[0] for row in known.select("length").distinct().collect()]  # WINDOW numbers at most
     columns = [c for c in docs.columns if c != into]
-    rows = docs.select(F.col(id).alias("id"), F.struct(*docs.columns).alias("row"))
+    # With the text in the key, rows that share an id meet only their own hits.
+    rows = docs.select(F.xxhash64(F.col(id), F.col(text).cast("string")).alias("id"), F.struct(*docs.columns).alias("row"))
     own_text = F.col("row")[text]
 
     def of_length(own: Column, length: int) -> Column:
@@ -131,7 +132,7 @@ def with_contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", te
         same = F.filter(F.col("near"), lambda h: F.xxhash64(F.slice(own, h["start"], h["length"])) == h["content"])
         return F.struct(F.size(own).cast("long").alias("n_words"), same.alias("same"))
 
-    joined = rows.join(near.withColumnRenamed("id", "near_id"), F.col("id").eqNullSafe(F.col("near_id")), "left")
+    joined = rows.join(near.withColumnRenamed("id", "near_id"), F.col("id") == F.col("near_id"), "left")
     # Most texts have no hit: counting their words needs no lower case.
     clean = F.struct(count_words(own_text).alias("n_words"), F.lit(None).cast("array<struct<start:int,length:int,content:bigint,item:string>>").alias("same"))
     judged = joined.select("row", F.when(F.col("near").isNull(), clean).otherwise(let(words(own_text), judge)).alias("own"))
