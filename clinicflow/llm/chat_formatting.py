@@ -85,6 +85,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     or text counts as empty, a null score as 0.  Of equal scores, the longer path
     goes first, then the smaller leaf.
     """
+    messages = stored(messages.select("conv_id", "id", "parent", "role", "text", "score"), "chat")
     score = F.coalesce("score", F.lit(0.0)).alias("score")
     paths = reply_paths(messages)
     scored = paths.join(messages.select("id", "conv_id", score), "id")
