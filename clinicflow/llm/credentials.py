@@ -13,11 +13,13 @@ over the texts; only their positions are joined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.storage import stored
-from clinicflow.llm.text_columns import let
+from clinicflow.llm.text_columns import let, running
 
 SCOPE = 400  # characters between the parts of one credential
 MASK = "[secret]"
@@ -36,48 +38,50 @@ ACCOUNT = r"""(?i:access_?key_?id|client_?id|account|username|login)["']?\x20*[:
 ENDPOINT = r"""(?i:https?|s3|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
 
 KINDS = ("assign", "access", "hex", "secret", "account", "endpoint")
+_BLOCK = 8192  # characters masked together
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, good: Column | None = None, between: str | None = None) -> Column:
+def _spans(text: Column, pattern: str, kind: str, good: Callable[[Column], Column] | None = None, between: str | None = None) -> Column:
     """Start, kind and end of all matches, in code points, end exclusive.
 
-    The texts between the matches give their positions.  Matches with a text
-    like ``between`` between them become one span.
+    The texts between the matches give their positions.  Matches that are not
+    ``good`` are left out, and those with a text like ``between`` between them
+    become one span.
     """
-    number = F.lit(KINDS.index(kind))
-
-    def add(done: Column, pair: Column) -> Column:
-        start = done["end"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        span = F.struct(start.alias("start"), number.alias("kind"), end.alias("end"))
-        spans = F.concat(done["spans"], F.array(span))
-        if between is not None:
-            n = F.size(done["spans"])
-            longer = F.struct(F.get(done["spans"], n - 1)["start"].alias("start"), number.alias("kind"), end.alias("end"))
-            joined = F.concat(F.slice(done["spans"], F.lit(1), F.greatest(n - 1, F.lit(0))), F.array(longer))
-            spans = F.when((n > 0) & pair["gap"].rlike(between), joined).otherwise(spans)
-        return F.struct(end.alias("end"), spans.alias("spans"))
-
-    def place(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-        first = F.struct(F.lit(0).alias("end"), F.array().cast(_SPAN).alias("spans"))
-        pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        spans = F.aggregate(pairs, first, add, lambda done: done["spans"])
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPAN))
 
-    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
-    return found if good is None else F.filter(found, lambda s: s["end"] - s["start"] >= good)
+    def measure(gap: Column, match: Column) -> Column:
+        return F.struct(
+            F.char_length(match).alias("length"),
+            (F.char_length(gap) + F.char_length(match)).alias("step"),
+            (good(match) if good is not None else F.lit(True)).alias("good"),
+            (gap.rlike(between) if between is not None else F.lit(False)).alias("goes_on"),
+        )
+
+    def place(measured: Column) -> Column:
+        ends = running(F.transform(measured, lambda m: m["step"]), F.lit(0), lambda a, b: a + b)
+        number = F.lit(KINDS.index(kind))
+
+        def span(m: Column, end: Column) -> Column:
+            return F.struct((end - m["length"]).alias("start"), number.alias("kind"), end.alias("end"), m["good"].alias("good"), m["goes_on"].alias("goes_on"))
 
+        return let(F.zip_with(measured, ends, span), join_lines)
+
+    def join_lines(spans: Column) -> Column:
+        heads = F.filter(spans, lambda s, i: s["good"] & ((i == 0) | ~s["goes_on"]))
+        tails = F.filter(spans, lambda s, i: s["good"] & ~F.coalesce(F.get(spans, i + 1)["goes_on"], F.lit(False)))
+        return F.zip_with(heads, tails, lambda head, tail: F.struct(head["start"].alias("start"), head["kind"].alias("kind"), tail["end"].alias("end")))
+
+    def find(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        return F.when(F.size(matches) > 0, let(F.zip_with(gaps, matches, measure), place)).otherwise(F.array().cast(_SPAN))
 
-def _assigned(text: Column) -> Column:
-    """Assignments whose value is long enough; shorter ones still use up their text."""
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), find)
 
-    def long_enough(span: Column) -> Column:
-        match = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.char_length(F.regexp_extract(match, ASSIGN, 1)) >= MIN_ASSIGNED
 
-    return F.filter(_spans(text, ASSIGN, "assign"), long_enough)
+def _assigned(match: Column) -> Column:
+    """Whether an assignment's value is long enough; shorter ones still use up their text."""
+    return F.char_length(F.regexp_extract(match, ASSIGN, 1)) >= MIN_ASSIGNED
 
 
 def _linked(parts: DataFrame) -> DataFrame:
@@ -115,12 +119,15 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     A span has ``start``, ``end`` (code points, end exclusive) and ``kind``;
     they are sorted by start, then by the order of ``KINDS``.  Matches of one
     pattern never overlap.  Null and empty texts have no spans.  Rows that
-    repeat an id are searched by their own texts.
+    repeat an id are searched by their own texts.  The work on a text grows with
+    its length and its matches.
     """
     own = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), own.alias("text"))
     own = F.col("text")
-    strong = F.concat(_assigned(own), _spans(own, ACCESS, "access", F.lit(MIN_ACCESS)), _spans(own, HEX, "hex"))
+    strong = F.concat(
+        _spans(own, ASSIGN, "assign", _assigned), _spans(own, ACCESS, "access", lambda match: F.char_length(match) >= MIN_ACCESS), _spans(own, HEX, "hex")
+    )
     weak = F.concat(_spans(own, WEAK_SECRET + KEY_END, "secret", between=BETWEEN_LINES), _spans(own, ACCOUNT, "account"), _spans(own, ENDPOINT, "endpoint"))
     parts = stored(rows.select("id", F.md5("text").alias("content"), strong.alias("strong"), weak.alias("weak")), "credentials")
     some = parts.where(F.size("weak") > 0).select("content", F.concat("strong", "weak").alias("parts")).distinct()
@@ -133,15 +140,39 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """The text with every stretch of overlapping spans replaced by MASK."""
-    first = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
+    """The text with every stretch of overlapping spans replaced by MASK.
+
+    The text is cut into blocks first, as finding a position in a text takes
+    longer the further back it is.
+    """
+
+    def stretches(ends: Column) -> Column:
+        def begins(i: Column) -> Column:
+            return (i == 0) | (F.get(spans, i)["start"] >= F.get(ends, i - 1))
+
+        places = F.zip_with(spans, ends, lambda span, end: F.struct(span["start"].alias("start"), end.alias("end")))
+        heads = F.filter(places, lambda place, i: begins(i))
+        tails = F.filter(places, lambda place, i: (i == F.size(spans) - 1) | begins(i + 1))
+        return F.zip_with(heads, tails, lambda head, tail: F.struct(head["start"].alias("start"), tail["end"].alias("end")))
+
+    def mask_blocks(secrets: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+        return F.array_join(F.transform(blocks, lambda block, i: mask_block(block, i * _BLOCK, secrets)), "")
+
+    def mask_block(block: Column, base: Column, secrets: Column) -> Column:
+        def cut(own: Column) -> Column:
+            def piece(i: Column) -> Column:
+                begin = F.greatest(F.coalesce(F.get(own, i - 1)["end"] - base, F.lit(0)), F.lit(0))
+                start = F.get(own, i)["start"] - base
+                kept = F.substring(block, begin + 1, F.greatest(F.coalesce(start, F.lit(_BLOCK)) - begin, F.lit(0)))
+                return F.concat(kept, F.when(start >= 0, MASK).otherwise(""))
+
+            return F.when(F.size(own) == 0, block).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.size(own)), piece), ""))
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        out = F.when(span["start"] >= done["end"], F.concat(done["out"], between, F.lit(MASK))).otherwise(done["out"])
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), out.alias("out"))
+        return let(F.filter(secrets, lambda s: (s["end"] > base) & (s["start"] < base + _BLOCK)), cut)
 
-    return F.aggregate(spans, first, add, lambda done: F.concat(done["out"], F.substring(text, done["end"] + 1, F.char_length(text))))
+    ends = running(F.transform(spans, lambda span: span["end"]), F.lit(0), F.greatest)
+    return let(let(ends, stretches), mask_blocks)
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
