@@ -77,7 +77,8 @@ def _distances(index: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` and ``value`` for every two sources of a language."""
     pairs = groups.groupBy("lang").agg((F.count("*") * F.count("*")).alias("pairs"))
     sizes = index.groupBy("lang").agg(F.sum(F.size("postings")).alias("postings")).join(pairs, "lang")
-    sizes = sizes.select("lang", F.ceil(F.col("postings") / F.greatest("pairs", F.lit(BLOCK_POSTINGS))).alias("blocks"))
+    # Written out, as Spark then sees that it is small and does not gather a language's terms to join them.
+    sizes = stored(sizes.select("lang", F.ceil(F.col("postings") / F.greatest("pairs", F.lit(BLOCK_POSTINGS))).alias("blocks")), "source-divergence")
     block = F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block")
     postings = index.join(sizes, "lang").select("lang", block, "term", F.explode("postings").alias("own"))
     shares = groups.select("lang", "source", "number", "total", "terms")
