@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType,
     DecimalType,
     LongType,
     StringType,
@@ -121,16 +120,6 @@ PODS = StructType(
     ]
 )
 
-DOCUMENTS = StructType(
-    [
-        StructField("key", StringType(), False),
-        StructField("seq", LongType(), False),
-        StructField("url", StringType(), True),
-        StructField("text", StringType(), True),
-        StructField("content", BinaryType(), True),
-    ]
-)
-
 SCHEMAS = {
     "appointment_events": EVENT_MESSAGES,
     "appointments": APPOINTMENTS,
