@@ -14,7 +14,9 @@ Every window partition over data then holds at most one block, so the work
 spreads over as many tasks as there are blocks.  Blocks are arithmetic ranges
 of the ordering column, so a re-run gives the same blocks and the same result.
 Because the ordering column is unique, a block never holds more rows than its
-width.
+width.  The width follows from how many blocks hold rows at all, not from the
+distance between the smallest and the largest value: a gap, or one value far
+from the others, adds no block and widens none.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clinicflow import config
@@ -31,50 +33,51 @@ from clinicflow import config
 _BLK = "__blk"
 
 
+# Each width that is tried is this many times the one before.
+_STEP = 16
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Arithmetic blocks over an ordering column: ``(x - base) div width``."""
+    """Arithmetic blocks over an ordering column: all values with the same ``x div width``."""
 
-    base: int
     width: int
-    n_blocks: int
 
     def of(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.base)) / F.lit(self.width)).cast("bigint")
+        return F.floor(order / F.lit(self.width)).cast("bigint")
 
 
-def plan_blocks(
-    df: DataFrame,
-    order_col: str,
-    rows_per_block: int = config.ROWS_PER_BLOCK,
-    max_blocks: int = config.MAX_BLOCKS,
-) -> Blocks:
-    """Choose block width from one aggregate row of ``df`` (min, max, count).
+def _widths(rows_per_block: int) -> list[int]:
+    """Widths to choose from; one block of the last holds every value of one sign."""
+    widths = [max(1, rows_per_block)]
+    while widths[-1] * _STEP < 1 << 63:
+        widths.append(widths[-1] * _STEP)
+    return [*widths, (1 << 63) - 1]
 
-    Aims at ``rows_per_block`` rows per block if the ordering values are
-    spread evenly, never exceeds ``max_blocks`` blocks.
-    """
-    row = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = (row["lo"], row["hi"], row["n"]) if row else (None, None, 0)
-    return blocks_for(lo, hi, n, rows_per_block, max_blocks)
+
+def block_counts(order_col: str, rows_per_block: int = config.ROWS_PER_BLOCK) -> list[Column]:
+    """Aggregates from which ``blocks_for`` chooses: the rows, and the blocks in use at each width."""
+    used = [F.approx_count_distinct(Blocks(w).of(F.col(order_col))).alias(f"__used_{w}") for w in _widths(rows_per_block)]
+    return [F.count(order_col).alias("__rows"), *used]
 
 
 def blocks_for(
-    lo: int | None,
-    hi: int | None,
-    n: int,
+    counts: Row, rows_per_block: int = config.ROWS_PER_BLOCK, max_blocks: int = config.MAX_BLOCKS
+) -> Blocks:
+    """The narrowest blocks that are few: 16 times as many as full ones, and about ``max_blocks`` at most."""
+    allowed = min(_STEP * max(1, math.ceil(counts["__rows"] / max(1, rows_per_block))), max_blocks)
+    widths = _widths(rows_per_block)
+    return Blocks(next((w for w in widths if counts[f"__used_{w}"] <= allowed), widths[-1]))
+
+
+def plan_blocks(
+    df: DataFrame,
+    order_col: str,
     rows_per_block: int = config.ROWS_PER_BLOCK,
     max_blocks: int = config.MAX_BLOCKS,
 ) -> Blocks:
-    """Blocks for ordering values between ``lo`` and ``hi`` over ``n`` rows."""
-    if lo is None or hi is None or not n:
-        return Blocks(0, 1, 1)
-    span = int(hi) - int(lo) + 1
-    target = min(max(1, math.ceil(n / max(1, rows_per_block))), max_blocks)
-    width = max(1, math.ceil(span / target))
-    return Blocks(int(lo), width, math.ceil(span / width))
+    """Choose the block width from one aggregate row of ``df``."""
+    return blocks_for(df.agg(*block_counts(order_col, rows_per_block)).first(), rows_per_block, max_blocks)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,7 +108,7 @@ def prefix_scan(
     rows up to and including this one where it is true.  ``maxima`` maps an
     output name to a value column: the output is its running maximum.
     ``broadcast_offsets`` defaults to broadcasting when there are no keys, in
-    which case the offsets table has at most ``blocks.n_blocks`` rows.
+    which case the offsets table has one row per block in use.
     """
     counts = counts or {}
     maxima = maxima or {}

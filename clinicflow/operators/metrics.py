@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clinicflow import config
 from clinicflow.functions import times as ft
-from clinicflow.functions.numbering import Blocks, blocks_for, prefix_scan
+from clinicflow.functions.numbering import Blocks, block_counts, blocks_for, prefix_scan
 from clinicflow.operators.anchors import anchor_chain
 from clinicflow.operators.events import classify_events
 
@@ -48,16 +48,10 @@ def event_stats(
     rows_per_block: int = config.ROWS_PER_BLOCK,
     max_blocks: int = config.MAX_BLOCKS,
 ) -> EventStats:
-    """One aggregate row over the messages: seq range, count and largest clock."""
+    """One aggregate row over the messages: what plans the blocks, and the largest clock."""
     ms = ft.epoch_ms(F.col("clock"))
-    row = messages.agg(
-        F.min("seq").alias("lo"),
-        F.max("seq").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-        F.max(ms).alias("max_ms"),
-    ).first()
-    blocks = blocks_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
-    return EventStats(blocks, row["max_ms"])
+    row = messages.agg(*block_counts("seq", rows_per_block), F.max(ms).alias("max_ms")).first()
+    return EventStats(blocks_for(row, rows_per_block, max_blocks), row["max_ms"])
 
 
 def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
@@ -65,9 +59,11 @@ def clocked_events(messages: DataFrame, stats: EventStats, extra: Sequence[str]
 
     Columns: seq, now, total_events (kept events so far, all keys together)
     and the ``extra`` parsed columns (e.g. doctor_id).  One block-wise scan
-    gives both running values.
+    gives both running values.  It reads its input twice, so what it needs of
+    the messages is written first and their text is parsed once.
     """
-    return with_running_clock(classify_events(messages), stats, extra)
+    narrow = classify_events(messages).select("seq", "clock", "reason", *extra)
+    return with_running_clock(config.cut_lineage(narrow), stats, extra)
 
 
 def with_running_clock(classified: DataFrame, stats: EventStats, extra: Sequence[str] = ()) -> DataFrame:
@@ -187,7 +183,7 @@ def running_total(messages: DataFrame, stats: EventStats | None = None) -> DataF
     """Cumulative count of kept events at each kept event, in seq order."""
     stats = stats or event_stats(messages)
     c = classify_events(messages).select("seq", F.col("reason").isNull().alias("kept"))
-    scanned = prefix_scan(c, "seq", stats.blocks, counts={"total_events": F.col("kept")})
+    scanned = prefix_scan(config.cut_lineage(c), "seq", stats.blocks, counts={"total_events": F.col("kept")})
     return scanned.where("kept").select("seq", "total_events")
 
 
