@@ -113,3 +113,15 @@ def read_previous(spark: SparkSession, root: str, name: str, batch_id: int, sche
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={last['batch_id']}/attempt={last['attempt']}")
+
+
+def read_since_whole(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType, every: int) -> DataFrame:
+    """Rows of output ``name`` in the committed batches before ``batch_id``, from the last whole one on.
+
+    For an output that holds everything known in each batch whose number is a
+    multiple of ``every``, and only what changed in the others.
+    """
+    before = commits(spark, root).where(F.col("batch_id") < F.lit(batch_id))
+    recent = before.where(F.col("batch_id") >= F.lit((batch_id - 1) // every * every)).collect()
+    paths = [f"{root}/{name}/batch_id={c['batch_id']}/attempt={c['attempt']}" for c in recent]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

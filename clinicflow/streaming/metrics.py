@@ -6,6 +6,8 @@ distributed operators of ``clinicflow.operators.metrics`` over its messages;
 what it takes from earlier ones is small: the largest clock so far, and the
 last metrics row (of each doctor, for the metrics per doctor), which holds the
 total and the open window.  No task sees a whole micro-batch, whatever its size.
+A micro-batch writes the last rows of the doctors it has events of; every
+``WHOLE_EVERY``-th one writes those of all doctors, which bounds what is read.
 
 Metrics, rejects and the carried rows are committed together (see
 ``clinicflow.streaming.commits``), so a restart or a replayed micro-batch
@@ -35,6 +37,8 @@ from clinicflow.streaming import commits as cm
 METRIC_COLUMNS = ["seq", "total_events", "window_start", "window_end", "window_count", "avg_per_hour"]
 DOCTOR_COLUMNS = ["seq", "doctor_id", *METRIC_COLUMNS[1:]]
 _TYPES = {"doctor_id": StringType(), "avg_per_hour": DoubleType()}
+# Micro-batches from one that writes every doctor's last row to the next.
+WHOLE_EVERY = 32
 _CLOCK = StructType([StructField("max_ms", LongType())])
 
 
@@ -42,15 +46,27 @@ def _schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, _TYPES.get(c, LongType())) for c in columns])
 
 
+def _last_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest of the metrics rows of each key."""
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "total_events").alias("last"))
+    return last.where(F.col("last").isNotNull()).select("last.*")
+
+
 def metrics_batch(
-    batch: DataFrame, clock: DataFrame, earlier: DataFrame, keys: Sequence[str] = (), held: list[DataFrame] | None = None
+    batch: DataFrame,
+    clock: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str] = (),
+    held: list[DataFrame] | None = None,
+    whole: bool = True,
 ) -> dict[str, DataFrame]:
     """The outputs of one micro-batch: metrics, rejects, and what the next one goes on from.
 
     ``clock`` holds the largest clock of earlier micro-batches and ``earlier``
-    their last metrics row of each key.  The messages are parsed once; tables
-    kept for several outputs are appended to ``held`` so the caller can release
-    them.
+    their last metrics row of each key, older ones of a key beside it or not.
+    ``last_rows`` covers all keys if ``whole``, else those with new events.  The
+    messages are parsed once; tables kept for several outputs are appended to
+    ``held`` so the caller can release them.
     """
     held = [] if held is None else held
     spark = batch.sparkSession
@@ -64,14 +80,16 @@ def metrics_batch(
     if row and row["max_ms"] is not None:
         before = row["max_ms"]
         events = events.withColumn("now", F.greatest("now", F.lit(before)))
-    rows = me.metrics_rows(events, stats, keys, earlier=earlier).persist()
+    # Only keys with new events go on; the others' windows stay as they are.
+    touched = classified.where(F.col("reason").isNull()).select(*keys).distinct()
+    going_on = earlier.join(touched, list(keys), "left_semi") if keys else earlier
+    rows = me.metrics_rows(events, stats, keys, earlier=_last_rows(going_on, keys)).persist()
     held.append(rows)
-    state = earlier.columns
-    last = earlier.unionByName(rows.select(*state)).groupBy(*keys).agg(F.max_by(F.struct(*state), "total_events").alias("last"))
+    new = rows.select(*earlier.columns)
     return {
         "metrics": rows,
         "rejects": classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason"),
-        "last_rows": last.where(F.col("last").isNotNull()).select("last.*"),
+        "last_rows": _last_rows(earlier.unionByName(new) if whole else new, keys),
         "clock": spark.createDataFrame([(max(clocks, default=None),)], _CLOCK),
     }
 
@@ -123,8 +141,8 @@ def _start(
             clock = cm.read_previous(own, out_root, "clock", batch_id, _CLOCK)
             if batch_id and clock.isEmpty():
                 raise ValueError(f"{out_root} does not hold the micro-batches before {batch_id} of {checkpoint}")
-            earlier = cm.read_previous(own, out_root, "last_rows", batch_id, carried)
-            found = metrics_batch(batch, clock, earlier, keys, held)
+            earlier = cm.read_since_whole(own, out_root, "last_rows", batch_id, carried, WHOLE_EVERY)
+            found = metrics_batch(batch, clock, earlier, keys, held, whole=batch_id % WHOLE_EVERY == 0)
             rows = found.pop("metrics")
             return {name: rows if keys else rows.withColumn("value", me.message_text())} | found
 

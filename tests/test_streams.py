@@ -214,3 +214,25 @@ def test_doctor_stream_equals_batch(spark, data_dir, scratch):
     want = me.doctor_booking_metrics(msgs)
     cols = sm.DOCTOR_COLUMNS
     assert compare(_rows(got, cols), _rows(want, cols)) is None
+
+
+def test_only_doctors_with_new_events_are_carried_anew(spark, scratch, monkeypatch):
+    """Totals and windows go on over restarts, also for a doctor who pauses past a whole micro-batch."""
+    monkeypatch.setattr(sm, "WHOLE_EVERY", 3)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    parts = ["ab", "bb", "c", "b", "ac", "a"]  # the doctors of each micro-batch's messages
+    rows = [
+        (i, t0 + dt.timedelta(minutes=7 * i), f'{{"event":"AppointmentCreated","appointmentId":{i},"patientId":"p","doctorId":"{d}","time":"t"}}')
+        for i, d in enumerate("".join(parts))
+    ]
+    msgs = spark.createDataFrame(rows, "seq long, clock timestamp, value string")
+    done = 0
+    for i, part in enumerate(parts):
+        msgs.where(F.col("seq").between(done, done + len(part) - 1)).coalesce(1).write.parquet(f"{scratch}/topic/part-{i}")
+        done += len(part)
+        for q in sm.start_doctor_metrics_stream(spark, f"{scratch}/topic/*", f"{scratch}/out", f"{scratch}/ck"):
+            q.awaitTermination()
+    carried = spark.read.parquet(f"{scratch}/out/last_rows").groupBy("batch_id").agg(F.sort_array(F.collect_list("doctor_id")).alias("doctors"))
+    assert {r.batch_id: "".join(r.doctors) for r in carried.collect()} == {0: "ab", 1: "b", 2: "c", 3: "abc", 4: "ac", 5: "a"}
+    columns = ["doctor_id", *METRIC_COLS]
+    assert compare(_rows(sm.read_doctor_metrics(spark, f"{scratch}/out"), columns), _rows(me.doctor_booking_metrics(msgs), columns)) is None
