@@ -193,14 +193,21 @@ def invoice_audit(invoices: DataFrame, messages: DataFrame, base_url: str = conf
     Bookings are the invoice rows that billable messages give, matched by
     appointment id; ``expected`` is the amount of the latest one.  Stored
     documents are known by their address, so none is rendered.
+
+    The tables joined to the invoices grow with the topic, and Spark takes what
+    is parsed from JSON for far smaller than it is, so they are never broadcast.
     """
     priced = priced_events(messages).select("seq", "appointment_id", "amount", document_url(F.col("id_text"), base_url).alias("url"))
     priced = config.cut_lineage(priced)
     bookings = priced.where("appointment_id IS NOT NULL AND amount IS NOT NULL")
     latest = bookings.groupBy("appointment_id").agg(F.max_by("amount", "seq").alias("expected"))
     prices = bookings.select("appointment_id", "amount", F.lit(True).alias("__priced")).distinct()
-    stored = priced.select(F.col("url").alias("pdf_url"), F.lit(True).alias("__stored")).distinct()
-    j = invoices.join(latest, "appointment_id", "left").join(prices, ["appointment_id", "amount"], "left").join(stored, "pdf_url", "left")
+    stored = priced.select(F.col("url").alias("__url"), F.lit(True).alias("__stored")).distinct()
+    # Invoices without a link match nothing; their ids spread them over the tasks.
+    linked = F.coalesce("pdf_url", F.lit("")) != ""
+    j = invoices.withColumn("__url", F.when(linked, F.col("pdf_url")).otherwise(F.col("id").cast("string")))
+    for known, keys in ((latest, ["appointment_id"]), (prices, ["appointment_id", "amount"]), (stored, ["__url"])):
+        j = j.join(known.hint("merge"), keys, "left")
     judged = j.select(
         "id",
         "appointment_id",
@@ -209,10 +216,8 @@ def invoice_audit(invoices: DataFrame, messages: DataFrame, base_url: str = conf
         "pdf_url",
         F.col("expected").isNull().alias("unbooked"),
         (F.col("expected").isNotNull() & F.col("__priced").isNull()).alias("mispriced"),
-        (F.coalesce("pdf_url", F.lit("")) != "").alias("__linked"),
-        "__stored",
+        (linked & F.col("__stored").isNull()).alias("broken_link"),
     )
-    judged = judged.withColumn("broken_link", F.col("__linked") & F.col("__stored").isNull()).drop("__linked", "__stored")
     return judged.where("unbooked OR mispriced OR broken_link")
 
 

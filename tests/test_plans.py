@@ -101,6 +101,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_audit_broadcasts_nothing_that_grows(spark, data_dir):
+    assert "Broadcast" not in _plan(b.invoice_audit(spark, f"{data_dir}/sf0.001"))
+
+
 def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
