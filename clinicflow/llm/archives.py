@@ -3,12 +3,14 @@
 Only record headers are shuffled by payload digest.  Of the records with equal
 payloads, one is written as a response; the others become revisit records that
 refer to it.  Spark's text writer puts the files together, since the blank lines
-after a record can serve as the line separator.
+after a record can serve as the line separator.  Files are compressed as a whole:
+``gunzip`` gives the plain archive.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from clinicflow.llm.storage import stored
 from clinicflow.session import ship_package
 
-ARCHIVE_BYTES = 32 << 20  # per file, about: readers take a file at a time
+ARCHIVE_BYTES = 32 << 20  # per file before compression, about: readers take a file at a time
 MIN_REVISIT_BYTES = 0  # equal payloads below this size are stored again
 DATE = "2026-01-01T00:00:00Z"
 
@@ -73,10 +75,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
     rows = pages.select(F.coalesce("page_id", F.raise_error(F.lit("a page without page_id"))).cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.select("page_id", "url", "payload", F.octet_length("payload").cast("bigint").alias("payload_bytes"), payload_digest(F.col("payload")).alias("payload_digest"))
     headers = stored(rows.select("page_id", "payload_bytes", "payload_digest"), "archives")
-    size = headers.agg(F.sum(F.col("payload_bytes") + 500)).first()[0] or 0
+    size = headers.agg(F.avg(F.col("payload_bytes") + 500)).first()[0] or ARCHIVE_BYTES
     resolved = rows.join(resolve_revisits(headers, min_bytes), ["page_id", "payload_digest"], "left")
-    records = resolved.repartition(size // ARCHIVE_BYTES + 1, "page_id").select(_record(F.col("url")))
-    records.write.option("lineSep", _END * 2).text(path)
+    # The files are cut while they are written, so payloads are not shuffled again for it.
+    writer = resolved.select(_record(F.col("url"))).write.option("maxRecordsPerFile", int(ARCHIVE_BYTES // size) + 1)
+    writer.option("lineSep", _END * 2).text(path, compression="gzip")
 
 
 def _number(record: str) -> int:
@@ -109,7 +112,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         for batch in batches:
             for archive in batch.column(0):
-                records = list(_records(archive.as_py()))
+                records = list(_records(gzip.decompress(archive.as_py())))
                 columns = list(zip(*records, strict=True)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
