@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from clinicflow.sources.log_files import path_name, path_text, read_log_files
+from clinicflow.sources.log_files import listing_by_cores, path_name, path_text, read_log_files
 from clinicflow.streaming.logs import read_shaped, rejected_too_old, start_log_stream, start_raw_lines
 
 # Names made up for the test; real ones need no encoding.
@@ -35,6 +35,15 @@ def test_names_and_lines_come_back_unchanged_and_once(spark, scratch):
     assert tail() == sorted(expected)
 
 
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    for file in range(20):
+        _write(spark, f"{scratch}/pods", NAMES[:4], file)
+    with listing_by_cores(spark):
+        query = start_raw_lines(read_log_files(spark, f"{scratch}/pods"), f"{scratch}/lines", f"{scratch}/ck")
+        query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [320 * len(LINES)]
+
+
 def test_usual_names_stay_as_they_are(spark):
     rows = spark.createDataFrame([("0b1e-44.x",), ("é_",)], "name string")
     name = path_name(F.col("name"))
