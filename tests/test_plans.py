@@ -101,6 +101,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_documents_are_reduced_without_rendering(spark, data_dir):
+    rows = do.latest_documents(do.document_rows(read_table(spark, f"{data_dir}/sf0.001", "appointment_events")))
+    assert "content" not in rows.columns and "ArrowEvalPython" not in _plan(rows)
+
+
 def test_audit_broadcasts_nothing_that_grows(spark, data_dir):
     assert "Broadcast" not in _plan(b.invoice_audit(spark, f"{data_dir}/sf0.001"))
 
