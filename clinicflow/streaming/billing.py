@@ -18,7 +18,7 @@ from clinicflow import config
 from clinicflow.functions.numbering import plan_blocks, serial_ids
 from clinicflow.operators import documents as do
 from clinicflow.operators import events as ev
-from clinicflow.sources.sinks import write_document_objects
+from clinicflow.sources.sinks import document_objects
 from clinicflow.sources.tables import INVOICES, spread
 from clinicflow.streaming import commits as cm
 from clinicflow.streaming.metrics import read_topic
@@ -34,8 +34,8 @@ def invoice_batch(batch: DataFrame, last_id: int, base_url: str, objects: str, h
     """The outputs of one micro-batch: new invoices, stored documents and rejects.
 
     The batch is parsed once; its priced rows are kept for the three outputs and
-    appended to ``held`` for the caller to release.  Documents are written as
-    objects under ``objects``, and the output lists them.
+    appended to ``held`` for the caller to release.  Documents are stored as
+    objects under ``objects`` while the output that lists them is written.
     """
     intake = ev.price(ev.billing_intake(batch)).persist()
     held.append(intake)
@@ -44,7 +44,7 @@ def invoice_batch(batch: DataFrame, last_id: int, base_url: str, objects: str, h
     derived = ev.invoices_from_priced(priced.withColumn("pdf_url", url), "pdf_url")
     invoices = serial_ids(derived, "seq", plan_blocks(derived, "seq"), last_id)
     malformed = intake.where("malformed").select("seq", "value", F.lit("malformed").alias("reason"))
-    documents = write_document_objects(do.document_rows_from_fields(priced, base_url), objects)
+    documents = document_objects(do.document_rows_from_fields(priced, base_url), objects)
     return {
         "invoices": invoices.select(*NEW_INVOICES.fieldNames()),
         "documents": documents.select(*STORED.fieldNames()),
@@ -71,12 +71,11 @@ def start_invoice_stream(
     base = cm.last_id(spark, out_root, invoices)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        held: list[DataFrame] = [batch]
+        held: list[DataFrame] = []
         try:
             offset = cm.rows_before(spark, out_root, batch_id)
             cm.write_batch(
-                spark, out_root, batch_id, lambda: invoice_batch(batch, base + offset, base_url, objects or f"{out_root}/objects", held),
+                spark, out_root, batch_id, lambda: invoice_batch(spread(batch), base + offset, base_url, objects or f"{out_root}/objects", held),
                 counted="invoices",
             )
         finally:

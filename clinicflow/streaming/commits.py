@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +77,8 @@ def write_batch(
     """Write the outputs of one micro-batch once; returns False when skipped.
 
     ``outputs`` builds the DataFrames to write (called only when the batch is
-    not committed yet).  ``counted`` names the output whose row count goes
+    not committed yet); they are written side by side, so that none waits for a
+    slow one.  ``counted`` names the output whose row count goes
     into the commit row.  ``publish`` is called with that output, read back,
     just before the commit: a batch that fails there is published again.
     ``partition_by`` names the columns that part an output into folders.
@@ -84,12 +87,21 @@ def write_batch(
         return False
     attempt = uuid.uuid4().hex
     n, written = 0, None
-    for name, df in outputs().items():
-        path = f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
-        df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, [])).parquet(path)
-        if name == counted:
-            written = spark.read.parquet(path)
-            n = written.count()
+
+    def path(name: str) -> str:
+        return f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, [])).parquet(path(name))
+
+    found = outputs()
+    with ThreadPoolExecutor(len(found)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write), *output) for output in found.items()]
+    for one in running:
+        one.result()
+    if counted in found:
+        written = spark.read.parquet(path(counted))
+        n = written.count()
     if publish is not None and written is not None:
         publish(written)
     spark.createDataFrame([(batch_id, attempt, n)], COMMITS).write.mode("append").parquet(f"{root}/_commits")

@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from clinicflow.sources.sinks import publish_once
 from clinicflow.sources.tables import read_table
 from clinicflow.streaming import billing as sb
 from clinicflow.streaming import bookings as so
+from clinicflow.streaming import commits as cm
 from clinicflow.streaming import logs as sl
 from clinicflow.streaming import metrics as sm
 from clinicflow.streaming import portal as sp
@@ -132,7 +134,6 @@ def test_invoice_stream_restart_and_replay(spark, data_dir, scratch):
     order = [after[i] for i in ids]
     assert order == sorted(order)
     # A batch already committed is skipped when replayed.
-    from clinicflow.streaming import commits as cm
     assert cm.write_batch(spark, out, 0, lambda: {"invoices": new}) is False
     docs = sb.stored_documents(spark, out).collect()
     latest = {r["key"]: r["text"] for r in do.store_documents(do.document_rows(msgs)).select("key", "text").collect()}
@@ -140,6 +141,21 @@ def test_invoice_stream_restart_and_replay(spark, data_dir, scratch):
     assert all(os.path.isfile(r["path"]) for r in docs)
 
 
+def test_no_output_of_a_micro_batch_waits_for_a_slow_one(spark, scratch):
+    def once_quick_is_written(batches):
+        end = time.monotonic() + 60
+        while not glob.glob(f"{scratch}/quick/*/*/_SUCCESS"):
+            assert time.monotonic() < end, "the other output was not written meanwhile"
+            time.sleep(0.1)
+        yield from batches
+
+    rows = spark.range(3).coalesce(1)
+    outputs = {"slow": rows.mapInArrow(once_quick_is_written, rows.schema), "quick": rows}
+    assert cm.write_batch(spark, scratch, 0, lambda: outputs, counted="slow")
+    assert cm.rows_before(spark, scratch, 1) == 3
+    assert all(cm.read_committed(spark, scratch, name, rows.schema).count() == 3 for name in outputs)
+
+
 def test_live_view_keeps_latest(spark, data_dir, scratch):
     feed = read_table(spark, f"{data_dir}/sf0.001", "portal_messages")
     write_parts(feed, f"{scratch}/topic", _bounds(feed, 3))
